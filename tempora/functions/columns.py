@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 INF = float("inf")
 
@@ -32,7 +33,7 @@ def positive_part(c: Column) -> Column:
     return F.greatest(F.lit(0.0), finite_or_zero(c))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     """Canonical text key: Unicode NFC, all white space removed, case folded.
 

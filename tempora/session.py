@@ -1,24 +1,25 @@
 """Session plumbing: where jobs write their tables, and how Python workers import this package.
 
-Jobs that must persist a table (curated series, model stores, feature tables) write under one
-shared folder. That folder is taken from the session: ``spark.tempora.outputDir`` when set,
-otherwise a ``tempora`` folder inside ``spark.checkpoint.dir``. Both must name storage every
-executor can reach (HDFS, S3, a shared mount); the library never invents a local folder.
+Jobs that persist a table (curated series, model stores, feature tables) write under one shared
+folder taken from the session, in this order: ``spark.tempora.outputDir`` when set, otherwise a
+``tempora`` folder inside the session's checkpoint folder (``spark.checkpoint.dir``), otherwise a
+``tempora`` folder inside the session's warehouse (``spark.sql.warehouse.dir``). On a cluster all
+three name storage every executor can reach (HDFS, S3, a shared mount); the library never makes
+up a machine-local folder of its own.
 """
 
 from __future__ import annotations
 
 import os
-import zipfile
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.tempora.outputDir"
+SHIP_PACKAGE_KEY = "spark.tempora.shipPackage"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder as the session names it, or None when unset."""
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
@@ -26,10 +27,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError(
-        "No shared checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-        "to storage all executors can reach."
-    )
+    return None
 
 
 def output_dir(spark: SparkSession) -> str:
@@ -37,7 +35,10 @@ def output_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tempora"
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return ckpt.rstrip("/") + "/tempora"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tempora"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -45,7 +46,11 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
-    """Overwrite the named table and return it read back, which also cuts the lineage."""
+    """Overwrite the named table and return it read back, which also cuts the lineage.
+
+    A job that fails half-way leaves no partial table behind for readers: Spark's commit
+    protocol only publishes the files of tasks that finished, and a re-run overwrites them.
+    """
     path = table_path(spark, name)
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -54,10 +59,14 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None
     return spark.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder, or a written table when none is set.
+
+    Either survives the loss of executors; a local checkpoint would not.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return write_table(df, df.sparkSession, f"_lineage/{name}")
 
 
 _SHIPPED: set[str] = set()
@@ -66,25 +75,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (grouped pandas functions).
 
-    On a cluster the package is normally installed on every node; when it is not, a zip of it
-    is added to the job once per application with ``addPyFile``.
+    On a cluster the package is normally installed on every node (``spark.tempora.shipPackage``
+    set to false). Otherwise the package folder is distributed once per application with
+    ``addFile``; Python workers put the downloaded files' root folder on their import path.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
-    if spark.conf.get("spark.tempora.shipPackage", "true").lower() != "true":
+    if spark.conf.get(SHIP_PACKAGE_KEY, "true").lower() != "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    fd, zpath = tempfile.mkstemp(prefix="tempora-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            if "__pycache__" in base:
-                continue
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(zpath)
+    spark.sparkContext.addFile(pkg_dir, recursive=True)

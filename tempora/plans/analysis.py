@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import decomposition as dec
@@ -119,3 +119,15 @@ def takings_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def takings_component_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the additive decomposition of every takings series and reload it."""
     return write_table(additive_components(spark, tables_dir), spark, "takings_components")
+
+
+def sales_decompose_multiplicative(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:
+    """Classical multiplicative decomposition of each shop's synthetic (always positive) sales."""
+    from tempora.plans.ingest import shop_sales_panel
+
+    panel = shop_sales_panel(spark, tables_dir).select("shop_id", F.col("t").alias("pos"), F.col("date").alias("ts"),
+                                                       F.col("sales").alias("y"))
+    bad = F.max(F.when(F.col("y").isNull() | (F.col("y") <= 0), 1).otherwise(0)).over(Window.partitionBy("shop_id"))
+    panel = panel.withColumn("_bad", bad).filter(F.col("_bad") == 0).drop("_bad")
+    comp = dec.decompose(panel, ["shop_id"], m, multiplicative=True)
+    return comp.select("shop_id", F.col("pos").alias("t"), F.col("ts").alias("date"), "observed", "trend", "seasonal", "resid")

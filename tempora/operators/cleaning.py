@@ -96,10 +96,10 @@ def interpolate(series: DataFrame, keys: list[str], order: int = 3) -> DataFrame
         pdf = pdf.assign(y=filled_y, filled=filled)
         return pdf[out_schema.fieldNames()]
 
-    from tempora.session import ship_package
+    from tempora.session import TASK_COLUMN, ship_package, spread_groups
 
     ship_package(series.sparkSession)
-    solved = gappy.groupBy(*keys).applyInPandas(solve, out_schema)
+    solved = spread_groups(gappy, keys).groupBy(TASK_COLUMN, *keys).applyInPandas(solve, out_schema)
     return plain.select(*out_schema.fieldNames()).unionByName(solved)
 
 

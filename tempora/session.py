@@ -87,3 +87,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     spark.sparkContext.addFile(pkg_dir, recursive=True)
+
+
+TASK_COLUMN = "_task"
+
+
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread per-series groups over the session's shuffle partitions for CPU-heavy Python work.
+
+    Adds ``_task`` (a hash bucket of the keys) and repartitions on it with an explicit count.
+    Grouping on ``_task`` plus the keys then needs no further shuffle, and adaptive execution,
+    which sizes partitions by bytes, cannot merge many small but expensive series into one task.
+    """
+    from pyspark.sql import functions as F
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
+    return df.withColumn(TASK_COLUMN, bucket).repartition(n, TASK_COLUMN)

@@ -152,3 +152,31 @@ def seasonality_survey(known: DataFrame, keys: list[str], candidates=CANDIDATE_P
         *keys, "best_period", "score", "seasonal_strength", "trend_strength",
         F.coalesce(F.col("model_type"), F.lit("additive")).alias("model_type"),
     )
+
+
+def decompose_stl(known: DataFrame, keys: list[str], m: int = 7, seasonal: int = 13, trend: int | None = None,
+                  robust: bool = True) -> DataFrame:
+    """Robust STL of every series with at least two full cycles: rows ``keys..., pos, ts, observed,
+    trend, seasonal, resid``. One grouped pandas function per series, spread over the partitions."""
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    from tempora.functions.stl import stl
+    from tempora.session import TASK_COLUMN, ship_package, spread_groups
+
+    ship_package(known.sparkSession)
+    base = known.select(*keys, "pos", "ts", "y")
+    part = Window.partitionBy(*keys)
+    base = base.withColumn("_n", F.count(F.lit(1)).over(part)).filter(F.col("_n") >= 2 * m).drop("_n")
+    key_fields = base.select(*keys, "pos", "ts").schema.fields
+    schema = StructType([*key_fields, *[StructField(c, DoubleType()) for c in ("observed", "trend", "seasonal", "resid")]])
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        y = pdf["y"].to_numpy(dtype=float)
+        tr, se, re = stl(y, m, seasonal, trend, robust=robust)
+        out = pdf[[*keys, "pos", "ts"]].assign(observed=y, trend=tr, seasonal=se, resid=re)
+        return out[names]
+
+    return spread_groups(base, keys).groupBy(TASK_COLUMN, *keys).applyInPandas(run, schema)

@@ -131,3 +131,9 @@ def sales_decompose_multiplicative(spark: SparkSession, tables_dir: str, m: int
     panel = panel.withColumn("_bad", bad).filter(F.col("_bad") == 0).drop("_bad")
     comp = dec.decompose(panel, ["shop_id"], m, multiplicative=True)
     return comp.select("shop_id", F.col("pos").alias("t"), F.col("ts").alias("date"), "observed", "trend", "seasonal", "resid")
+
+
+def takings_decompose_stl(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:
+    """Robust STL (period 7, seasonal span 13, trend span 21) of every daily takings series."""
+    comp = dec.decompose_stl(known_takings(spark, tables_dir).drop("t"), TK, m)
+    return comp.withColumnRenamed("pos", "t").select(*COMPONENT_COLS)

@@ -86,3 +86,59 @@ def model_store(spark: SparkSession, tables_dir: str, name: str = "takings_arima
     files.save_models(models, path, name, metadata or {"source": "shop_takings", "horizon": "30"})
     latest = files.load_models(spark, path, name)
     return latest.select("name", "version", *K, "model_type", "p", "d", "q", "aic", "bic", "metadata")
+
+
+def _trend_seasonal_input(spark: SparkSession, tables_dir: str, horizon: int = 30, holidays: bool = True) -> DataFrame:
+    """History rows of every takings series plus ``horizon`` future days, with regional holiday flags."""
+    from tempora.operators.features import holiday_effect
+    from tempora.sources.tables import read_table
+
+    hist = known_takings(spark, tables_dir).select(*K, "ts", "y").withColumn("is_future", F.lit(False))
+    last = hist.groupBy(*K).agg(F.max("ts").alias("_last"))
+    future = last.select(*K, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")).join(last, K).select(
+        *K, F.timestamp_add("DAY", F.col("_h"), F.col("_last")).alias("ts"), F.lit(None).cast("double").alias("y"),
+        F.lit(True).alias("is_future"),
+    )
+    rows = hist.unionByName(future)
+    if not holidays:
+        return rows.withColumn("is_holiday", F.lit(False))
+    shops = read_table(spark, tables_dir, "shops").select("shop_id", "region_code")
+    rows = rows.join(shops, "shop_id", "left")
+    flagged = holiday_effect(rows, "region_code", read_table(spark, tables_dir, "holidays"))
+    return flagged.drop("region_code", "effect")
+
+
+def stored_trend_seasonal(spark: SparkSession, tables_dir: str, holidays: bool = True) -> DataFrame:
+    from tempora.operators.trend_seasonal import fit_predict
+
+    name = "trend_seasonal_models" if holidays else "trend_seasonal_models_plain"
+    return write_table(fit_predict(_trend_seasonal_input(spark, tables_dir, 30, holidays), K), spark, name)
+
+
+def fit_trend_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend-plus-seasonality model of every takings series with regional holidays; stored."""
+    return stored_trend_seasonal(spark, tables_dir).select(
+        *K, "status", "n", "y_scale", "k", "m", "sigma", "changepoints", "deltas", "yearly_beta",
+        "weekly_beta", "daily_beta", "holiday_beta",
+    )
+
+
+def forecast_trend_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History and 30 future days of every takings series with 80 percent bounds."""
+    from tempora.operators.trend_seasonal import forecast_rows
+
+    return forecast_rows(stored_trend_seasonal(spark, tables_dir), K, include_history=True)
+
+
+def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, yearly, weekly, daily and holiday parts of every trend-plus-seasonality forecast row."""
+    from tempora.operators.trend_seasonal import component_rows
+
+    return component_rows(stored_trend_seasonal(spark, tables_dir), K)
+
+
+def trend_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate changepoints of each takings series' trend with the fitted slope changes."""
+    from tempora.operators.trend_seasonal import changepoint_rows
+
+    return changepoint_rows(stored_trend_seasonal(spark, tables_dir, holidays=False), K)

@@ -163,3 +163,199 @@ def backtest_summary(results: DataFrame, keys: list[str]) -> DataFrame:
     for metric in ("rmse", "mae", "mape", "r2"):
         aggs += [F.avg(metric).alias(f"avg_{metric}"), F.stddev_pop(metric).alias(f"std_{metric}")]
     return results.groupBy(*keys, "model").agg(*aggs)
+
+
+# ---------------------------------------------------------------- calendar cutoffs
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _seconds(c) -> F.Column:
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
+
+
+def cutoff_backtest(
+    known: DataFrame,
+    keys: list[str],
+    initial_days: int = 730,
+    period_days: int = 180,
+    horizon_days: int = 365,
+    m: int = 7,
+    w: int | None = None,
+    models: list[str] | None = None,
+) -> DataFrame:
+    """Baselines refitted at calendar cutoffs stepped back from each series' end.
+
+    Cutoff i is ``max(ts) - horizon - i * period`` while at or after ``min(ts) + initial``. The
+    training rows are those at or before it, the test rows those in ``(cutoff, cutoff + horizon]``,
+    the h-th paired with step h. Like the positional backtests, the forecaster state is computed
+    once per row; the row that is last before a cutoff and every test row find their cutoffs by
+    arithmetic (at most ``horizon / period + 1`` per row), and meet in one equi-join.
+    """
+    models = models or BASELINE_MODELS
+    w = m if w is None else w
+    day = 86400
+    h_s, p_s, i_s = horizon_days * day, period_days * day, initial_days * day
+    part = Window.partitionBy(*keys)
+    s = known.withColumn("_sec", _seconds(F.col("ts")))
+    s = s.withColumn("_max", F.max("_sec").over(part)).withColumn("_min", F.min("_sec").over(part))
+    first_cut = F.col("_max") - h_s
+    n_cut = F.when(first_cut >= F.col("_min") + i_s, F.floor((first_cut - F.col("_min") - i_s) / p_s) + 1).otherwise(0)
+    s = s.withColumn("_ncut", n_cut.cast("bigint"))
+    state = baseline_state(s, keys, m=m, w=w)
+    nxt = F.lead("_sec").over(Window.partitionBy(*keys).orderBy("pos"))
+    state = state.withColumn("_next", F.coalesce(nxt, F.lit(1 << 62)))
+    # cutoffs c_i in [this row's time, next row's time): this row is the last training row
+    lo = F.greatest(F.lit(0), F.floor((first_cut - F.col("_next")) / p_s) + 1)
+    hi = F.least(F.col("_ncut") - 1, F.floor((first_cut - F.col("_sec")) / p_s))
+    state = state.withColumn("cut", F.explode(F.when(hi >= lo, F.sequence(lo.cast("bigint"), hi.cast("bigint")))))
+    fstate = state.select(*keys, "cut", F.col("pos").alias("_train_pos"), "n_train", "train_mean", "recent",
+                          (first_cut - F.col("cut") * p_s).alias("_cut_sec"), "_max")
+    # test rows: c_i < ts <= c_i + horizon
+    tlo = F.greatest(F.lit(0), F.floor((F.col("_max") - h_s - F.col("_sec")) / p_s) + 1)
+    thi = F.least(F.col("_ncut") - 1, F.floor((F.col("_max") - F.col("_sec")) / p_s))
+    tests = s.withColumn("cut", F.explode(F.when(thi >= tlo, F.sequence(tlo.cast("bigint"), thi.cast("bigint")))))
+    tests = tests.select(*keys, "cut", "pos", "ts", "y", "_sec")
+    joined = tests.join(fstate, [*keys, "cut"], "inner").withColumn("step", (F.col("pos") - F.col("_train_pos")).cast("int"))
+    fc = with_baseline_forecasts(joined, models, m, w)
+    cutoff_ts = F.timestamp_add("SECOND", F.col("_cut_sec") - _seconds(F.col("ts")), F.col("ts"))
+    return fc.select(
+        *keys, "model", cutoff_ts.alias("cutoff"), "ts",
+        F.floor((F.col("_sec") - F.col("_cut_sec")) / day).cast("int").alias("horizon_days"), "y", "yhat",
+    )
+
+
+def horizon_metrics(results: DataFrame, keys: list[str], rolling_window: float = 0.1) -> DataFrame:
+    """Error metrics by forecast horizon, each over the nearest ``rolling_window`` share of all
+    predictions of a series and model, taken from that horizon and the next shorter ones (the
+    furthest horizon group weighted in part). Horizons with too few predictions are left out.
+    Percentage errors are fractions. One grouped pandas function per series and model; a group
+    holds at most cutoffs x horizon rows."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+    from tempora.session import TASK_COLUMN, ship_package, spread_groups
+
+    ship_package(results.sparkSession)
+    has_bounds = "yhat_lower" in results.columns
+    cols = [*keys, "model", "horizon_days", "y", "yhat"] + (["yhat_lower", "yhat_upper"] if has_bounds else [])
+    base = results.select(*cols).filter(F.col("y").isNotNull() & F.col("yhat").isNotNull())
+    metrics = ["mse", "rmse", "mae", "mape", "mdape", "smape", "coverage"]
+    schema = StructType([*base.select(*keys, "model").schema.fields, StructField("horizon_days", IntegerType()),
+                         StructField("n", LongType()), *[StructField(mn, DoubleType()) for mn in metrics]])
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("horizon_days", kind="stable")
+        y, yh = pdf["y"].to_numpy(float), pdf["yhat"].to_numpy(float)
+        e = y - yh
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ape = np.where(y != 0, np.abs(e / y), np.nan)
+            den = (np.abs(y) + np.abs(yh)) / 2
+            sape = np.where(den != 0, np.abs(e) / den, np.nan)
+        cover = ((y >= pdf["yhat_lower"].to_numpy(float)) & (y <= pdf["yhat_upper"].to_numpy(float))).astype(float) \
+            if has_bounds else np.full(len(y), np.nan)
+        hz = pdf["horizon_days"].to_numpy()
+        total = len(y)
+        wnd = max(int(np.ceil(rolling_window * total)), 1)
+        out = []
+        for h in np.unique(hz):
+            upto = np.searchsorted(hz, h, side="right")
+            if upto < wnd:
+                continue
+            sl = slice(upto - wnd, upto)
+            row = {k: pdf[k].iloc[0] for k in keys}
+            row.update({
+                "model": pdf["model"].iloc[0], "horizon_days": int(h), "n": wnd,
+                "mse": float(np.mean(e[sl] ** 2)), "mae": float(np.mean(np.abs(e[sl]))),
+                "mape": float(np.nanmean(ape[sl])) if np.any(np.isfinite(ape[sl])) else None,
+                "mdape": float(np.nanmedian(ape[sl])) if np.any(np.isfinite(ape[sl])) else None,
+                "smape": float(np.nanmean(sape[sl])) if np.any(np.isfinite(sape[sl])) else None,
+                "coverage": float(np.mean(cover[sl])) if has_bounds else None,
+            })
+            row["rmse"] = float(np.sqrt(row["mse"]))
+            out.append(row)
+        return pd.DataFrame(out, columns=names)
+
+    return spread_groups(base, [*keys, "model"]).groupBy(TASK_COLUMN, *keys, "model").applyInPandas(run, schema)
+
+
+# ---------------------------------------------------------------- user forecasters
+
+def call_forecaster(func, train, horizon: int):
+    """Forecast values from a user function of (train rows, horizon): its result is used through
+    ``.predict(steps=)`` (an array, or a dict with 'forecast'), else ``.forecast(n)``, else it is
+    taken as the forecast itself (or called with the horizon when callable)."""
+    import numpy as np
+
+    res = func(train, horizon)
+    if hasattr(res, "predict"):
+        out = res.predict(steps=horizon)
+        if isinstance(out, dict):
+            out = out["forecast"]
+    elif hasattr(res, "forecast"):
+        out = res.forecast(horizon)
+    elif callable(res):
+        out = res(horizon)
+    else:
+        out = res
+    return np.asarray(out, dtype=float).ravel()
+
+
+def custom_backtest(known: DataFrame, keys: list[str], func, folds: Folds) -> DataFrame:
+    """Backtest a user forecasting function on every series and fold.
+
+    Each known row is sent to the (at most ``window / step``, plus ``horizon / step``) folds whose
+    training or test range holds it; ``func`` runs once per (series, fold) in a grouped pandas
+    function. A fold where it raises, or returns fewer than H values, gets status 'failed' and
+    NULL metrics; other folds and series are unaffected.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+    from tempora.session import TASK_COLUMN, ship_package, spread_groups
+
+    if folds.kind not in ("rolling", "expanding"):
+        raise ValueError("custom backtests support rolling and expanding folds")
+    ship_package(known.sparkSession)
+    known_n = _with_n(known, keys)
+    count, cutoff, length = _fold_columns(folds)
+    p = F.col("pos")
+    w, s, h = folds.window, folds.step, folds.horizon
+    # folds whose training or test range holds position p
+    lo = F.greatest(F.lit(0), F.ceil((p - w - h + 1) / F.lit(s)))
+    hi = F.least(count - 1, F.floor(p / F.lit(s))) if folds.kind == "rolling" else count - 1
+    rows = known_n.withColumn("fold", F.explode(F.when(hi >= lo, F.sequence(lo.cast("int"), hi.cast("int")))))
+    c = cutoff(F.col("fold"))
+    start = (c - F.lit(w)) if folds.kind == "rolling" else F.lit(0)
+    role = F.when((p >= start) & (p < c), F.lit("train")).when((p >= c) & (p < c + length(F.col("fold"))), F.lit("test"))
+    rows = rows.withColumn("role", role).filter(F.col("role").isNotNull())
+    rows = rows.select(*keys, F.col("fold").cast("int").alias("fold"), "pos", "ts", "y", "role")
+    schema = StructType([*rows.select(*keys, "fold").schema.fields, StructField("status", StringType()),
+                         *[StructField(mn, DoubleType()) for mn in ("rmse", "mae", "mape", "r2")]])
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        train = pdf[pdf["role"] == "train"][["ts", "y"]].reset_index(drop=True)
+        test = pdf[pdf["role"] == "test"]["y"].to_numpy(float)
+        row = {k: pdf[k].iloc[0] for k in [*keys, "fold"]}
+        row.update({"status": "failed", "rmse": None, "mae": None, "mape": None, "r2": None})
+        try:
+            yhat = call_forecaster(func, train, len(test))
+        except Exception:
+            return pd.DataFrame([row])[names]
+        if len(yhat) < len(test) or not np.all(np.isfinite(yhat[:len(test)])):
+            return pd.DataFrame([row])[names]
+        e = test - yhat[:len(test)]
+        mse = float(np.mean(e * e))
+        nz = test != 0
+        sst = float(np.var(test))
+        r2 = None if len(test) < 2 else ((1.0 if np.all(e == 0) else 0.0) if sst == 0 else 1 - mse / sst)
+        row.update({"status": "ok", "rmse": float(np.sqrt(mse)), "mae": float(np.mean(np.abs(e))),
+                    "mape": float(100 * np.mean(np.abs(e[nz] / test[nz]))) if nz.any() else 0.0, "r2": r2})
+        return pd.DataFrame([row])[names]
+
+    return spread_groups(rows, [*keys, "fold"]).groupBy(TASK_COLUMN, *keys, "fold").applyInPandas(run, schema)

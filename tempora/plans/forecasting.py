@@ -164,3 +164,32 @@ backtest_kfold = _bt("kfold", k=5, horizon=30)
 def rolling_backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and spread of the rolling backtest's metrics per series and model."""
     return backtest_summary(backtest_rolling(spark, tables_dir), K)
+
+
+def backtest_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baselines refitted at calendar cutoffs (initial 730, period 180, horizon 365 days)."""
+    from tempora.plans.backtest import cutoff_backtest
+
+    return cutoff_backtest(known_takings(spark, tables_dir), K, 730, 180, 365, m=7)
+
+
+def horizon_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors by horizon of the calendar-cutoff backtest, smoothed over the nearest 10 percent."""
+    from tempora.plans.backtest import horizon_metrics as by_horizon
+
+    return by_horizon(backtest_cutoffs(spark, tables_dir), K)
+
+
+def train_mean_forecaster(train, horizon: int):
+    """Sample user forecaster: the mean of the training values, refusing negative means."""
+    mean = float(train["y"].mean())
+    if mean < 0:
+        raise ValueError("negative mean")
+    return [mean] * horizon
+
+
+def custom_forecaster(spark: SparkSession, tables_dir: str, func=train_mean_forecaster) -> DataFrame:
+    """Rolling backtest (window 100, step 10, horizon 30) of a user forecasting function."""
+    from tempora.plans.backtest import custom_backtest
+
+    return custom_backtest(known_takings(spark, tables_dir), K, func, Folds("rolling", window=100, step=10, horizon=30))

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import arima_models as am
@@ -142,3 +142,43 @@ def trend_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tempora.operators.trend_seasonal import changepoint_rows
 
     return changepoint_rows(stored_trend_seasonal(spark, tables_dir, holidays=False), K)
+
+
+def model_tournament(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:
+    """Hold out the last 20 percent of each takings series and rank baselines, ARIMA, seasonal
+    ARIMA (1,1,1)(1,1,1,7) and the trend-plus-seasonality model on it by RMSE.
+
+    Every family forecasts the test rows of every series in one job of its own; their forecasts
+    are unioned, paired with the actuals by step in one join, scored in one aggregation and ranked.
+    The leaderboard and the winners' residuals are stored.
+    """
+    from tempora.operators.evaluation import accuracy_report, leaderboard
+    from tempora.operators.trend_seasonal import forecast_rows, fit_predict
+    from tempora.plans.backtest import Folds, backtest_errors
+
+    known = known_takings(spark, tables_dir)
+    base_err, folds = backtest_errors(known, K, Folds("holdout", horizon=None), m=m, w=m, mase_period=m)
+    actuals = base_err.filter(F.col("model") == "naive").select(*K, "step", "ts", "y")
+    cut = folds.select(*K, F.col("train_end").alias("_cut"), (F.col("test_end") - F.col("test_start")).alias("_h"))
+    train = known.join(cut, K).filter(F.col("pos") < F.col("_cut"))
+    arima_fc = am.forecast_models(am.fit_arima(train.drop("_cut", "_h"), K).join(cut, K), K, "arima", "_h", band="flat")
+    sarima_fc = am.forecast_models(am.fit_sarima(train.drop("_cut", "_h"), K).join(cut, K), K, "sarima", "_h")
+    test_rows = known.join(cut, K).filter(F.col("pos") >= F.col("_cut"))
+    ts_rows = train.select(*K, "ts", "y", F.lit(False).alias("is_future")).unionByName(
+        test_rows.select(*K, "ts", F.lit(None).cast("double").alias("y"), F.lit(True).alias("is_future"))
+    ).withColumn("is_holiday", F.lit(False))
+    ts_fc = forecast_rows(fit_predict(ts_rows, K), K, include_history=False)
+    ts_fc = ts_fc.withColumn("step", F.row_number().over(Window.partitionBy(*K).orderBy("ts")).cast("int"))
+    fams = [f.select(*K, "model", "step", "yhat") for f in (arima_fc, sarima_fc)]
+    fams.append(ts_fc.select(*K, F.lit("trend_seasonal").alias("model"), "step", "yhat"))
+    fitted = fams[0].unionByName(fams[1]).unionByName(fams[2])
+    e = F.col("y") - F.col("yhat")
+    model_err = actuals.join(fitted, [*K, "step"], "inner").select(
+        *K, "model", "step", "ts", "y", "yhat", e.alias("e"), F.abs(e).alias("abs_e"))
+    errors = base_err.drop("fold").unionByName(model_err)
+    rep = accuracy_report(errors, [*K, "model"], folds.select(*K, "mase_den"))
+    board = write_table(leaderboard(rep, K).select(*K, "model", "rank", "rmse", "mae", "mape", "smape", "r2", "mase",
+                                                   "score", "grade"), spark, "model_tournament_leaderboard")
+    winners = board.filter(F.col("rank") == 1).select(*K, "model")
+    write_table(errors.join(winners, [*K, "model"], "left_semi"), spark, "model_tournament_winner_residuals")
+    return board

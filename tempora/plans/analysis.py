@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempora.operators import decomposition as dec
 from tempora.operators import diagnostics as diag
 from tempora.operators import profiling as prof
-from tempora.plans.inputs import known_meters, known_takings, meter_series, takings
+from tempora.plans.inputs import METER_SERIES_SQL, known_meters, known_takings, meter_series, takings
 from tempora.session import write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
@@ -137,3 +137,12 @@ def takings_decompose_stl(spark: SparkSession, tables_dir: str, m: int = 7) -> D
     """Robust STL (period 7, seasonal span 13, trend span 21) of every daily takings series."""
     comp = dec.decompose_stl(known_takings(spark, tables_dir).drop("t"), TK, m)
     return comp.withColumnRenamed("pos", "t").select(*COMPONENT_COLS)
+
+
+# Reference SQL (DuckDB) of the meter summary statistics, over the raw tables.
+DESCRIBE_SQL = METER_SERIES_SQL + """
+SELECT meter_id, count(y) AS count, avg(y) AS mean, stddev_samp(y) AS std, min(y) AS min,
+       quantile_cont(y, 0.25) AS q25, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q75,
+       max(y) AS max
+FROM series GROUP BY meter_id
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.operators.cleaning import iqr_fences
-from tempora.plans.inputs import meter_series
+from tempora.plans.inputs import METER_SERIES_SQL, meter_series
 from tempora.session import write_table
 from tempora.sources.curate import METER_KEYS
 from tempora.sources.tables import read_table
@@ -60,3 +60,17 @@ def upsert_meter_reads(spark: SparkSession, tables_dir: str, batches_per_commit:
     reads = read_table(spark, tables_dir, "meter_reads")
     meters = read_table(spark, tables_dir, "meters")
     return merge_arrivals(spark, reads, meters, table_path(spark, "meter_reads_store"), batches_per_commit)
+
+
+# Reference SQL (DuckDB) of the daily site load, over the raw tables.
+SITE_DAILY_LOAD_SQL = METER_SERIES_SQL + """
+, per_meter AS (
+  SELECT m.site_id, CAST(s.ts AS DATE) AS day, s.meter_id, sum(s.y) AS kwh, count(*) AS n_slots,
+         count(*) FILTER (WHERE s.y IS NULL) AS n_null, 1440 // any_value(m.interval_min) AS expected
+  FROM series s JOIN meters m ON m.meter_id = s.meter_id
+  GROUP BY m.site_id, CAST(s.ts AS DATE), s.meter_id
+)
+SELECT site_id, day, sum(kwh) AS kwh, count(*) AS n_meters, sum(n_slots) AS n_slots, sum(n_null) AS n_null,
+       sum(expected) AS expected_slots, (sum(n_slots) - sum(n_null)) / sum(expected) AS completeness
+FROM per_meter GROUP BY site_id, day
+"""

@@ -32,3 +32,24 @@ def known_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = non_null_series(meter_series(spark, tables_dir), METER_KEYS)
     meters = read_table(spark, tables_dir, "meters").select("meter_id", F.col("interval_min"))
     return known.join(meters, "meter_id", "inner")
+
+
+# Reference SQL (DuckDB dialect) of the curated meter series, as a CTE named ``series``:
+# latest arrival per (meter, slot), kWh, NaN as NULL, rows numbered per meter by time.
+METER_SERIES_SQL = """
+WITH ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.meter_id, r.read_at
+                                 ORDER BY r.received_at DESC, r.read_id DESC) AS rn
+  FROM meter_reads r
+), resolved AS (
+  SELECT k.meter_id, k.read_at AS ts,
+         CASE WHEN isnan(k.reading) THEN NULL
+              WHEN lower(trim(m.unit)) = 'wh' THEN k.reading / 1000.0
+              ELSE k.reading END AS y
+  FROM ranked k JOIN meters m ON m.meter_id = k.meter_id
+  WHERE k.rn = 1
+), series AS (
+  SELECT meter_id, ts, y, row_number() OVER (PARTITION BY meter_id ORDER BY ts) - 1 AS t
+  FROM resolved
+)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import cleaning, features
-from tempora.plans.inputs import meter_series, takings
+from tempora.plans.inputs import METER_SERIES_SQL, meter_series, takings
 from tempora.session import write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
@@ -163,3 +163,70 @@ def meter_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = before.join(after, MK, "left").fillna(0, ["rows_after"])
     write_table(report, spark, "meter_features_report")
     return kept
+
+
+# Reference SQL (DuckDB) of the meter jobs above, each over the raw tables.
+MISSING_PROFILE_SQL = METER_SERIES_SQL + """
+SELECT meter_id, count(*) AS n_rows, count(*) FILTER (WHERE y IS NULL) AS n_missing,
+       100.0 * count(*) FILTER (WHERE y IS NULL) / count(*) AS pct_missing
+FROM series GROUP BY meter_id
+"""
+
+FILL_FORWARD_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t, ts,
+       coalesce(y, last_value(y IGNORE NULLS) OVER (PARTITION BY meter_id ORDER BY t
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS y,
+       y IS NULL AS filled
+FROM series
+"""
+
+FILL_BACKWARD_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t, ts,
+       coalesce(y, first_value(y IGNORE NULLS) OVER (PARTITION BY meter_id ORDER BY t
+                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS y,
+       y IS NULL AS filled
+FROM series
+"""
+
+DROP_MISSING_SQL = METER_SERIES_SQL + """
+SELECT meter_id, row_number() OVER (PARTITION BY meter_id ORDER BY ts) - 1 AS t, t AS old_t, ts, y
+FROM series WHERE y IS NOT NULL
+"""
+
+DIFFERENCE_SQL = METER_SERIES_SQL + """
+SELECT * FROM (
+  SELECT meter_id, t, ts, y - lag(y) OVER (PARTITION BY meter_id ORDER BY t) AS dy FROM series
+) WHERE t > 0
+"""
+
+LAG_FEATURES_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t,
+       lag(y, 1) OVER w AS lag_1, lag(y, 2) OVER w AS lag_2, lag(y, 3) OVER w AS lag_3,
+       lag(y, 7) OVER w AS lag_7, lag(y, 14) OVER w AS lag_14, lag(y, 28) OVER w AS lag_28,
+       lag(y, 30) OVER w AS lag_30
+FROM series WINDOW w AS (PARTITION BY meter_id ORDER BY t)
+"""
+
+CALENDAR_FEATURES_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t, ts, CAST(hour(ts) AS INT) AS hour, CAST(isodow(ts) - 1 AS INT) AS dayofweek,
+       CAST(day(ts) AS INT) AS dayofmonth, CAST(month(ts) AS INT) AS month,
+       CAST(quarter(ts) AS INT) AS quarter, CAST(year(ts) AS INT) AS year,
+       CAST(weekofyear(ts) AS INT) AS weekofyear, CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM series
+"""
+
+PREVIEW_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t, ts, y FROM series WHERE t < 10
+"""
+
+ROLLING_FEATURES_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t,
+""" + ",\n".join(
+    f"  CASE WHEN count(y) OVER w{w} = {w} THEN {fn}(y) OVER w{w} END AS rolling_{w}_{name}"
+    for w in (7, 14, 30) for name, fn in (("mean", "avg"), ("std", "stddev_samp"), ("min", "min"), ("max", "max"))
+) + """
+FROM series
+WINDOW w7 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w14 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""

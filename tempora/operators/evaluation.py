@@ -87,11 +87,20 @@ def score_and_grade(report: DataFrame) -> DataFrame:
     return report.withColumn("score", score).withColumn("grade", grade_column(F.col("score")))
 
 
-def accuracy_report(errors: DataFrame, group: list[str], mase_den: DataFrame | None = None) -> DataFrame:
-    """Metrics per group over rows with known actuals; ``mase_den`` is ``keys..., mase_den``."""
+def accuracy_report(errors: DataFrame, group: list[str], mase_den: DataFrame | None = None,
+                    carried: list[str] = ()) -> DataFrame:
+    """Metrics per group over rows with known actuals.
+
+    The MASE denominator comes from a ``mase_den`` column of ``errors`` (constant within a group)
+    or from a ``keys..., mase_den`` table; ``carried`` columns, constant within a group, are kept.
+    """
     known = errors.filter(F.col("y").isNotNull() & F.col("e").isNotNull())
-    rep = finish_metrics(known.groupBy(*group).agg(*metric_aggregates()))
-    if mase_den is not None:
+    inline_den = mase_den is None and "mase_den" in errors.columns
+    extra = [F.max(c).alias(c) for c in carried] + ([F.max("mase_den").alias("mase_den")] if inline_den else [])
+    rep = finish_metrics(known.groupBy(*group).agg(*metric_aggregates(), *extra))
+    if inline_den:
+        rep = rep.withColumn("mase", mase_column(F.col("mae"), F.col("mase_den"))).drop("mase_den")
+    elif mase_den is not None:
         on = [c for c in mase_den.columns if c != "mase_den"]
         rep = rep.join(mase_den, on, "left").withColumn("mase", mase_column(F.col("mae"), F.col("mase_den"))).drop("mase_den")
     else:

@@ -111,6 +111,9 @@ def test_rows(known_n: DataFrame, folds: Folds) -> DataFrame:
     return rows.withColumn("step", (p - cutoff(F.col("fold")) + 1).cast("int"))
 
 
+STATE_FIELDS = ["n_train", "train_mean", "recent", "mase_den", "train_start", "train_end", "test_start", "test_end"]
+
+
 def backtest_errors(
     known: DataFrame,
     keys: list[str],
@@ -120,20 +123,34 @@ def backtest_errors(
     models: list[str] | None = None,
     mase_period: int = 7,
 ) -> tuple[DataFrame, DataFrame]:
-    """(errors per ``keys, fold, model, step``; fold table with bounds and ``mase_den``)."""
+    """(errors per ``keys, fold, model, step`` with the fold's bounds and ``mase_den``; fold table).
+
+    The state row of each fold and the fold's test rows are unioned and the state is carried
+    forward to the test rows by a window over ``(keys, fold)`` ordered by position. Every step
+    stays in the partitioning by series keys established by the first window, so the backtest
+    adds no join and no shuffle of its own.
+    """
     models = models or BASELINE_MODELS
     w = m if w is None else w
     train_window = folds.window if folds.kind == "rolling" else None
     known_n = _with_n(known, keys)
     state = baseline_state(known_n, keys, m=m, w=w, train_window=train_window, mase_period=mase_period)
-    fstate = fold_states(state, folds).select(
-        *keys, "fold", "train_start", "train_end", "test_start", "test_end", "n_train", "train_mean", "recent", "mase_den"
-    )
-    tests = test_rows(known_n, folds).select(*keys, "fold", "step", "ts", "y")
-    joined = tests.join(fstate.drop("train_start", "train_end", "test_start", "test_end", "mase_den"), [*keys, "fold"], "inner")
+    fstate = fold_states(state, folds)
+    st = F.struct(*[F.col(c) for c in STATE_FIELDS])
+    state_rows = fstate.select(*keys, "fold", "pos", F.lit(None).cast("timestamp_ntz").alias("ts"),
+                               F.lit(None).cast("double").alias("y"), st.alias("st"))
+    tests = test_rows(known_n, folds).select(*keys, "fold", "pos", "ts", "y",
+                                             F.lit(None).cast(state_rows.schema["st"].dataType).alias("st"))
+    both = state_rows.unionByName(tests)
+    carry = Window.partitionBy(*keys, "fold").orderBy("pos", F.col("st").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_is_state", F.col("st").isNotNull()).withColumn("st", F.last("st", ignorenulls=True).over(carry))
+    joined = both.filter(~F.col("_is_state") & F.col("st").isNotNull()).select(
+        *keys, "fold", "pos", "ts", "y", "st.*"
+    ).withColumn("step", (F.col("pos") - F.col("test_start") + 1).cast("int"))
     fc = with_baseline_forecasts(joined, models, m, w)
     e = F.col("y") - F.col("yhat")
-    errors = fc.select(*keys, "fold", "model", "step", "ts", "y", "yhat", e.alias("e"), F.abs(e).alias("abs_e"))
+    errors = fc.select(*keys, "fold", "model", "step", "ts", "y", "yhat", e.alias("e"), F.abs(e).alias("abs_e"),
+                       "train_start", "train_end", "test_start", "test_end", "mase_den")
     folds_table = fstate.select(*keys, "fold", "train_start", "train_end", "test_start", "test_end", "mase_den")
     return errors, folds_table
 
@@ -148,13 +165,10 @@ def backtest(
     mase_period: int = 7,
 ) -> DataFrame:
     """Metrics per series, model and fold with the fold's bounds."""
-    errors, ftable = backtest_errors(known, keys, folds, m=m, w=w, models=models, mase_period=mase_period)
-    rep = accuracy_report(errors, [*keys, "fold", "model"], ftable.select(*keys, "fold", "mase_den"))
-    out = rep.join(ftable.drop("mase_den"), [*keys, "fold"], "inner")
-    return out.select(
-        *keys, "model", "fold", "train_start", "train_end", "test_start", "test_end",
-        "rmse", "mae", "mape", "r2", "smape", "mase",
-    )
+    errors, _ = backtest_errors(known, keys, folds, m=m, w=w, models=models, mase_period=mase_period)
+    bounds = ["train_start", "train_end", "test_start", "test_end"]
+    rep = accuracy_report(errors, [*keys, "fold", "model"], carried=bounds)
+    return rep.select(*keys, "model", "fold", *bounds, "rmse", "mae", "mape", "r2", "smape", "mase")
 
 
 def backtest_summary(results: DataFrame, keys: list[str]) -> DataFrame:

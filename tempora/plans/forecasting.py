@@ -6,6 +6,7 @@ jobs that publish a table write it under the session's output folder (see ``temp
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _holdout_errors(known: DataFrame, keys: list[str], m: int, mase_period: int):
     errors, folds = backtest_errors(known, keys, Folds("holdout", horizon=None), m=m, w=m, mase_period=mase_period)
-    return errors.drop("fold"), folds.drop("fold")
+    return errors.drop("fold", "train_start", "train_end", "test_start", "test_end"), folds.drop("fold")
 
 
 def holdout_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +69,9 @@ def holdout_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdout_report(known: DataFrame, keys: list[str], m: int, mase_period: int) -> tuple[DataFrame, DataFrame]:
-    errors, folds = _holdout_errors(known, keys, m, mase_period)
-    rep = accuracy_report(errors, [*keys, "model"], folds.select(*keys, "mase_den"))
-    return errors, rep
+    errors, _ = _holdout_errors(known, keys, m, mase_period)
+    rep = accuracy_report(errors, [*keys, "model"])
+    return errors.drop("mase_den"), rep
 
 
 REPORT_COLS = ["n", "mse", "rmse", "mae", "mape", "smape", "r2", "rmse_pct", "mase", "score", "grade"]
@@ -113,13 +114,22 @@ TOURNAMENT_COLS = ["rank", "rmse", "mae", "mape", "smape", "r2", "mase", "score"
 
 
 def run_tournament(spark: SparkSession, known: DataFrame, keys: list[str], m: int, name: str) -> DataFrame:
-    """Hold out 20 percent, forecast with all baselines, score, rank; publish board and winner residuals."""
-    errors, rep = _holdout_report(known, keys, m, m)
-    board = leaderboard(rep, keys).select(*keys, "model", *TOURNAMENT_COLS)
-    stored = write_table(board, spark, f"{name}_leaderboard")
-    winners = stored.filter(F.col("rank") == 1).select(*keys, "model")
-    residuals = errors.join(winners, [*keys, "model"], "left_semi").select(*keys, "model", "step", "ts", "y", "yhat", "e")
-    write_table(residuals, spark, f"{name}_winner_residuals")
+    """Hold out 20 percent, forecast with all baselines, score, rank; publish board and winner residuals.
+
+    The curated input feeds several branches (test rows, fold states, scaling denominators,
+    residuals); it is persisted for the two writes so the raw tables are read and deduplicated
+    once, and released when both tables are written.
+    """
+    known = known.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        errors, rep = _holdout_report(known, keys, m, m)
+        board = leaderboard(rep, keys).select(*keys, "model", *TOURNAMENT_COLS)
+        stored = write_table(board, spark, f"{name}_leaderboard")
+        winners = stored.filter(F.col("rank") == 1).select(*keys, "model")
+        residuals = errors.join(winners, [*keys, "model"], "left_semi").select(*keys, "model", "step", "ts", "y", "yhat", "e")
+        write_table(residuals, spark, f"{name}_winner_residuals")
+    finally:
+        known.unpersist()
     return stored
 
 

@@ -175,7 +175,7 @@ def model_tournament(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFr
     e = F.col("y") - F.col("yhat")
     model_err = actuals.join(fitted, [*K, "step"], "inner").select(
         *K, "model", "step", "ts", "y", "yhat", e.alias("e"), F.abs(e).alias("abs_e"))
-    errors = base_err.drop("fold").unionByName(model_err)
+    errors = base_err.select(*K, "model", "step", "ts", "y", "yhat", "e", "abs_e").unionByName(model_err)
     rep = accuracy_report(errors, [*K, "model"], folds.select(*K, "mase_den"))
     board = write_table(leaderboard(rep, K).select(*K, "model", "rank", "rmse", "mae", "mape", "smape", "r2", "mase",
                                                    "score", "grade"), spark, "model_tournament_leaderboard")

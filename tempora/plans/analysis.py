@@ -9,7 +9,7 @@ from tempora.operators import decomposition as dec
 from tempora.operators import diagnostics as diag
 from tempora.operators import profiling as prof
 from tempora.plans.inputs import METER_SERIES_SQL, known_meters, known_takings, meter_series, takings
-from tempora.session import write_table
+from tempora.session import cut_lineage, write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
 
@@ -70,8 +70,14 @@ def takings_component_strength(spark: SparkSession, tables_dir: str) -> DataFram
     return dec.component_strength(additive_components(spark, tables_dir), TK)
 
 
+def _materialised_known(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Known takings values, checkpointed: the period and model-type searches read them in many
+    branches, which would otherwise each re-read and re-deduplicate the raw deliveries."""
+    return cut_lineage(known_takings(spark, tables_dir).select(*TK, "pos", "ts", "y"), name)
+
+
 def takings_detect_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dec.detect_period(known_takings(spark, tables_dir), TK)
+    return dec.detect_period(_materialised_known(spark, tables_dir, "detect_period_input"), TK)
 
 
 def takings_model_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def takings_seasonal_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def takings_seasonality_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dec.seasonality_survey(known_takings(spark, tables_dir), TK)
+    return dec.seasonality_survey(_materialised_known(spark, tables_dir, "seasonality_survey_input"), TK)
 
 
 def meter_acf(spark: SparkSession, tables_dir: str) -> DataFrame:

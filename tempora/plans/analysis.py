@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempora.operators import decomposition as dec
 from tempora.operators import diagnostics as diag
 from tempora.operators import profiling as prof
-from tempora.plans.inputs import METER_SERIES_SQL, known_meters, known_takings, meter_series, takings
+from tempora.plans.inputs import METER_SERIES_SQL, TAKINGS_SERIES_SQL, known_meters, known_takings, meter_series, takings
 from tempora.session import cut_lineage, write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
@@ -152,3 +152,9 @@ SELECT meter_id, count(y) AS count, avg(y) AS mean, stddev_samp(y) AS std, min(y
        max(y) AS max
 FROM series GROUP BY meter_id
 """
+
+SEASONAL_SUBSERIES_SQL = TAKINGS_SERIES_SQL + """
+SELECT shop_id, dept_key, t, y, CAST(t % 7 AS INT) AS phase, t // 7 AS cycle,
+       t // 7 < count(*) OVER (PARTITION BY shop_id, dept_key) // 7 AS whole_cycle
+FROM series
+"""

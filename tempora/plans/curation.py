@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempora.plans.inputs import meter_series, takings
+from tempora.plans.inputs import TAKINGS_SERIES_SQL, meter_series, takings
 from tempora.session import write_table
 from tempora.sources.curate import unknown_meter_reads
 from tempora.sources.tables import read_table
@@ -30,3 +30,9 @@ def store_meter_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     meters = read_table(spark, tables_dir, "meters")
     write_table(unknown_meter_reads(reads, meters), spark, "meter_reads_quarantine")
     return write_table(meter_series(spark, tables_dir), spark, "meter_series")
+
+
+# Reference SQL (DuckDB) of the stored takings series.
+TAKINGS_SERIES_STORE_SQL = TAKINGS_SERIES_SQL + """
+SELECT shop_id, dept_key, ts, t, y, currency, takings_id FROM series
+"""

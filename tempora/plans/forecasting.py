@@ -18,7 +18,7 @@ from tempora.operators.evaluation import (
     leaderboard,
 )
 from tempora.plans.backtest import Folds, backtest, backtest_errors, backtest_summary
-from tempora.plans.inputs import known_meters, known_takings
+from tempora.plans.inputs import TAKINGS_SERIES_SQL, known_meters, known_takings
 from tempora.session import write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 
@@ -203,3 +203,23 @@ def custom_forecaster(spark: SparkSession, tables_dir: str, func=train_mean_fore
     from tempora.plans.backtest import custom_backtest
 
     return custom_backtest(known_takings(spark, tables_dir), K, func, Folds("rolling", window=100, step=10, horizon=30))
+
+
+# Reference SQL (DuckDB) of the split and two baseline forecasts, over the raw tables.
+HOLDOUT_SPLIT_SQL = TAKINGS_SERIES_SQL + """
+SELECT shop_id, dept_key, pos AS t, ts, y,
+       CASE WHEN pos < floor(n * 0.8) THEN 'train' ELSE 'test' END AS split
+FROM known
+"""
+
+FORECAST_NAIVE_SQL = TAKINGS_SERIES_SQL + """
+, last AS (SELECT shop_id, dept_key, arg_max(y, pos) AS yhat, max(ts) AS last_ts FROM known GROUP BY shop_id, dept_key)
+SELECT shop_id, dept_key, 'naive' AS model, CAST(h AS INT) AS step, last_ts + to_days(CAST(h AS INT)) AS ts, yhat
+FROM last CROSS JOIN range(1, 31) AS r(h)
+"""
+
+FORECAST_MEAN_SQL = TAKINGS_SERIES_SQL + """
+, agg AS (SELECT shop_id, dept_key, avg(y) AS yhat, max(ts) AS last_ts FROM known GROUP BY shop_id, dept_key)
+SELECT shop_id, dept_key, 'mean' AS model, CAST(h AS INT) AS step, last_ts + to_days(CAST(h AS INT)) AS ts, yhat
+FROM agg CROSS JOIN range(1, 31) AS r(h)
+"""

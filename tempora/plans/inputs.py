@@ -53,3 +53,29 @@ WITH ranked AS (
   FROM resolved
 )
 """
+
+
+# Reference SQL (DuckDB dialect) of the curated takings series, as a CTE named ``series``:
+# department folded (NFC, white space removed, lower case), latest booking per day, NaN as NULL.
+TAKINGS_SERIES_SQL = r"""
+WITH keyed AS (
+  SELECT shop_id, lower(regexp_replace(nfc_normalize(dept), '\s+', '', 'g')) AS dept_key,
+         business_date, amount, currency, recorded_at, takings_id
+  FROM shop_takings
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY shop_id, dept_key, business_date
+                               ORDER BY recorded_at DESC, takings_id DESC) AS rn
+  FROM keyed
+), series AS (
+  SELECT shop_id, dept_key, CAST(business_date AS TIMESTAMP) AS ts,
+         row_number() OVER (PARTITION BY shop_id, dept_key ORDER BY business_date) - 1 AS t,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS y,
+         upper(trim(currency)) AS currency, takings_id
+  FROM ranked WHERE rn = 1
+), known AS (
+  SELECT shop_id, dept_key, ts, y,
+         row_number() OVER (PARTITION BY shop_id, dept_key ORDER BY t) - 1 AS pos,
+         count(*) OVER (PARTITION BY shop_id, dept_key) AS n
+  FROM series WHERE y IS NOT NULL
+)
+"""

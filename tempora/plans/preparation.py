@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.operators import cleaning, features
-from tempora.plans.inputs import METER_SERIES_SQL, meter_series, takings
+from tempora.plans.inputs import METER_SERIES_SQL, TAKINGS_SERIES_SQL, meter_series, takings
 from tempora.session import write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
@@ -230,3 +230,10 @@ WINDOW w7 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 6 PRECEDING AND CURR
        w14 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+
+OUTLIERS_ZSCORE_SQL = TAKINGS_SERIES_SQL + """
+, stats AS (SELECT shop_id, dept_key, avg(y) AS mu, stddev_pop(y) AS sd FROM series GROUP BY shop_id, dept_key)
+SELECT s.shop_id, s.dept_key, s.t, s.y, CASE WHEN st.sd <> 0 THEN (s.y - st.mu) / st.sd END AS z,
+       coalesce(abs(CASE WHEN st.sd <> 0 THEN (s.y - st.mu) / st.sd END) > 3, false) AS is_outlier
+FROM series s JOIN stats st ON st.shop_id = s.shop_id AND st.dept_key = s.dept_key
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tempora.plans import analysis, energy, preparation
+from tempora.plans import analysis, curation, energy, forecasting, preparation
 
 TABLES = ["meter_reads", "meters", "sites", "shop_takings", "shops", "holidays", "upload_lines"]
 
@@ -25,6 +25,12 @@ CASES = {
     "preview": (analysis.meter_preview, preparation.PREVIEW_SQL, ["meter_id", "t"]),
     "describe": (analysis.meter_describe, analysis.DESCRIBE_SQL, ["meter_id"]),
     "site_daily_load": (energy.site_daily_load, energy.SITE_DAILY_LOAD_SQL, ["site_id", "day"]),
+    "takings_series": (curation.store_takings_series, curation.TAKINGS_SERIES_STORE_SQL, ["shop_id", "dept_key", "ts"]),
+    "holdout_split": (forecasting.holdout_split, forecasting.HOLDOUT_SPLIT_SQL, ["shop_id", "dept_key", "t"]),
+    "forecast_naive": (forecasting.forecast_naive, forecasting.FORECAST_NAIVE_SQL, ["shop_id", "dept_key", "model", "step"]),
+    "forecast_mean": (forecasting.forecast_mean, forecasting.FORECAST_MEAN_SQL, ["shop_id", "dept_key", "model", "step"]),
+    "outliers_zscore": (preparation.takings_outliers_zscore, preparation.OUTLIERS_ZSCORE_SQL, ["shop_id", "dept_key", "t"]),
+    "seasonal_subseries": (analysis.takings_seasonal_subseries, analysis.SEASONAL_SUBSERIES_SQL, ["shop_id", "dept_key", "t"]),
 }
 
 

@@ -223,3 +223,11 @@ FORECAST_MEAN_SQL = TAKINGS_SERIES_SQL + """
 SELECT shop_id, dept_key, 'mean' AS model, CAST(h AS INT) AS step, last_ts + to_days(CAST(h AS INT)) AS ts, yhat
 FROM agg CROSS JOIN range(1, 31) AS r(h)
 """
+
+FORECAST_MOVING_AVERAGE_SQL = TAKINGS_SERIES_SQL + """
+, agg AS (SELECT shop_id, dept_key, avg(y) FILTER (WHERE n - pos <= 7) AS yhat, max(ts) AS last_ts
+          FROM known GROUP BY shop_id, dept_key)
+SELECT shop_id, dept_key, 'moving_average' AS model, CAST(h AS INT) AS step,
+       last_ts + to_days(CAST(h AS INT)) AS ts, yhat
+FROM agg CROSS JOIN range(1, 31) AS r(h)
+"""

@@ -237,3 +237,37 @@ SELECT s.shop_id, s.dept_key, s.t, s.y, CASE WHEN st.sd <> 0 THEN (s.y - st.mu)
        coalesce(abs(CASE WHEN st.sd <> 0 THEN (s.y - st.mu) / st.sd END) > 3, false) AS is_outlier
 FROM series s JOIN stats st ON st.shop_id = s.shop_id AND st.dept_key = s.dept_key
 """
+
+_IQR_FENCES_SQL = TAKINGS_SERIES_SQL + """
+, q AS (SELECT shop_id, dept_key, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.75) AS q3
+        FROM series GROUP BY shop_id, dept_key)
+, flagged AS (
+  SELECT s.*, q.q1 - 3 * (q.q3 - q.q1) AS lower, q.q3 + 3 * (q.q3 - q.q1) AS upper,
+         coalesce(s.y < q.q1 - 3 * (q.q3 - q.q1) OR s.y > q.q3 + 3 * (q.q3 - q.q1), false) AS is_outlier
+  FROM series s JOIN q ON q.shop_id = s.shop_id AND q.dept_key = s.dept_key
+)
+"""
+
+OUTLIERS_IQR_SQL = _IQR_FENCES_SQL + """
+SELECT shop_id, dept_key, t, y, lower, upper, is_outlier FROM flagged
+"""
+
+CAP_OUTLIERS_SQL = _IQR_FENCES_SQL + """
+SELECT shop_id, dept_key, t, ts,
+       CASE WHEN is_outlier AND y < lower THEN lower WHEN is_outlier AND y > upper THEN upper ELSE y END AS y,
+       is_outlier AS capped
+FROM flagged
+"""
+
+REMOVE_OUTLIERS_SQL = _IQR_FENCES_SQL + """
+SELECT shop_id, dept_key, row_number() OVER (PARTITION BY shop_id, dept_key ORDER BY ts) - 1 AS t, t AS old_t, ts, y
+FROM flagged WHERE NOT is_outlier
+"""
+
+CYCLICAL_FEATURES_SQL = METER_SERIES_SQL + """
+SELECT meter_id, t,
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * month(ts) / 12) AS month_sin, cos(2 * pi() * month(ts) / 12) AS month_cos,
+       sin(2 * pi() * (isodow(ts) - 1) / 7) AS dayofweek_sin, cos(2 * pi() * (isodow(ts) - 1) / 7) AS dayofweek_cos
+FROM series
+"""

@@ -31,6 +31,12 @@ CASES = {
     "forecast_mean": (forecasting.forecast_mean, forecasting.FORECAST_MEAN_SQL, ["shop_id", "dept_key", "model", "step"]),
     "outliers_zscore": (preparation.takings_outliers_zscore, preparation.OUTLIERS_ZSCORE_SQL, ["shop_id", "dept_key", "t"]),
     "seasonal_subseries": (analysis.takings_seasonal_subseries, analysis.SEASONAL_SUBSERIES_SQL, ["shop_id", "dept_key", "t"]),
+    "forecast_moving_average": (forecasting.forecast_moving_average, forecasting.FORECAST_MOVING_AVERAGE_SQL,
+                                ["shop_id", "dept_key", "model", "step"]),
+    "outliers_iqr": (preparation.takings_outliers_iqr, preparation.OUTLIERS_IQR_SQL, ["shop_id", "dept_key", "t"]),
+    "cap_outliers": (preparation.takings_cap_outliers, preparation.CAP_OUTLIERS_SQL, ["shop_id", "dept_key", "t"]),
+    "remove_outliers": (preparation.takings_remove_outliers, preparation.REMOVE_OUTLIERS_SQL, ["shop_id", "dept_key", "t"]),
+    "cyclical_features": (preparation.meter_cyclical_features, preparation.CYCLICAL_FEATURES_SQL, ["meter_id", "t"]),
 }
 
 

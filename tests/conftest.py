@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
+from series_helpers import SERIES_SCHEMA
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -35,15 +36,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def daily(values, start="2024-01-01", key="a"):
-    """Rows of one daily series ``sid, ts, t, y`` from a list of values (None for missing)."""
-    d0 = dt.datetime.fromisoformat(start)
-    return [(key, d0 + dt.timedelta(days=i), i, None if v is None else float(v)) for i, v in enumerate(values)]
-
-
-SERIES_SCHEMA = "sid string, ts timestamp_ntz, t bigint, y double"
-
-
 @pytest.fixture
 def make_series(spark):
     def build(*series):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tempora.operators import cleaning, decomposition, features
 from tempora.sources.curate import non_null_series
 
-from conftest import daily
+from series_helpers import daily
 
 GAPS = [None, 1, 8, None, 64, 125, None]
 

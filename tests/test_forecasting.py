@@ -13,7 +13,7 @@ from tempora.operators.evaluation import accuracy_report, forecast_errors, leade
 from tempora.plans.backtest import Folds, backtest_errors
 from tempora.sources.curate import non_null_series
 
-from conftest import daily
+from series_helpers import daily
 
 SERIES = [10, 20, 30, 12, 22, 32, 14, 24, 34]
 

@@ -13,7 +13,7 @@ from tempora.operators import arima_models as am
 from tempora.operators import decomposition
 from tempora.sources.curate import non_null_series
 
-from conftest import daily
+from series_helpers import daily
 
 
 def test_adf_pvalues_and_short_series():

@@ -17,16 +17,19 @@ def _windows(text: Column, lines: int) -> Column:
     """Array of windows: first and last line number, and 96 bits of hash of the lines between."""
     numbered = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("i"), F.btrim(line, F.lit(BLANK)).alias("line")))
     solid = F.filter(numbered, lambda x: x.line != "")
-    starts = F.when(F.size(solid) >= lines, F.sequence(F.lit(0), F.size(solid) - lines)).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        starts,
-        lambda k: F.struct(
-            F.get(solid, k).i.alias("first"),
-            F.get(solid, k + (lines - 1)).i.alias("last"),
-            F.xxhash64(*[F.get(solid, k + j).line for j in range(lines)]).alias("h"),
-            F.hash(*[F.get(solid, k + j).line for j in range(lines)]).alias("g"),
-        ),
-    )
+    def over(found: Column) -> Column:
+        starts = F.when(F.size(found) >= lines, F.sequence(F.lit(0), F.size(found) - lines)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            starts,
+            lambda k: F.struct(
+                F.get(found, k).i.alias("first"),
+                F.get(found, k + (lines - 1)).i.alias("last"),
+                F.xxhash64(*[F.get(found, k + j).line for j in range(lines)]).alias("h"),
+                F.hash(*[F.get(found, k + j).line for j in range(lines)]).alias("g"),
+            ),
+        )
+
+    return F.flatten(F.transform(F.array(solid), over))  # bound as a variable, the lines are split once, not once a window
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines: int = 3) -> DataFrame:

@@ -11,7 +11,9 @@ up a machine-local folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.tempora.outputDir"
@@ -76,8 +78,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (grouped pandas functions).
 
     On a cluster the package is normally installed on every node (``spark.tempora.shipPackage``
-    set to false). Otherwise the package folder is distributed once per application with
-    ``addFile``; Python workers put the downloaded files' root folder on their import path.
+    set to false). Otherwise Spark distributes it once per application: the folder itself in local
+    mode, else a zip file, which the executors fetch from the driver and import from.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -86,7 +88,12 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(SHIP_PACKAGE_KEY, "true").lower() != "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    spark.sparkContext.addFile(pkg_dir, recursive=True)
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        spark.sparkContext.addFile(pkg_dir, recursive=True)
+        return
+    parent, name = os.path.split(pkg_dir)
+    served = os.path.join(SparkFiles.getRootDirectory(), "packages")  # Spark's own folder of files to serve
+    spark.sparkContext.addPyFile(shutil.make_archive(os.path.join(served, name), "zip", parent, name))
 
 
 TASK_COLUMN = "_task"

@@ -117,7 +117,8 @@ class Codec:
     """A rebuilt tokenizer with a memory of the words it has met.
 
     Where blanks only ever begin a piece and the model leaves text as it is, the ids of a text are
-    those of its words one after the other, so each word is encoded once, many in one call.
+    those of its words one after the other, so each word is encoded once, many in one call, and its ids
+    are compared with those of the SentencePiece library. Elsewhere whole texts are.
     """
 
     def __init__(self, path: str):
@@ -125,10 +126,14 @@ class Codec:
         self.tokenizer = build_tokenizer(path)
         self.by_word = model["dummy_prefix"] and not model["single_blanks"] and not model["charsmap"] and all(MARK not in p[0].lstrip(MARK) for p in model["pieces"])
         self._words: dict[str, bytes] = {}
+        self._original = sentencepiece.SentencePieceProcessor(model_file=path)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            if made != self._original.encode(texts, num_threads=1):
+                raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a text")
+            return [np.array(ids, np.int32) for ids in made]
         if len(self._words) > REMEMBERED or not self._words:
             self._words = {"": _packed([self.tokenizer.token_to_id(MARK)])}
         split = []
@@ -137,23 +142,24 @@ class Codec:
             words = text.split(" ") if text else []
             split.append([x[1:] for x in re.findall(" *[^ ]+| +", " " + text)] if "" in words else words)
         new = list(set().union(*split).difference(self._words))
-        self._words.update((w, _packed(x.ids)) for w, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True))
+        made = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        if made != self._original.encode(new, num_threads=1):
+            raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a word")
+        self._words.update((w, _packed(ids)) for w, ids in zip(new, made, strict=True))
         return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
+    def decode_as_original(self, ids: list[list[int]]) -> list[str]:
+        return self._original.decode(ids) if ids else []
+
 
 @cache
 def _codec(path: str) -> Codec:
     return Codec(path)
 
 
-@cache
-def _original(path: str) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_file=path)
-
-
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, ids`` of each whole text. A null or empty text has no ids."""
 
@@ -173,19 +179,18 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col:
 
 
 def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, ids, n_ids, same_ids, round_trip`` of each whole text.
+    """``id_col, ids, n_ids, round_trip`` of each whole text.
 
-    ``same_ids``: the SentencePiece library itself gives these ids. ``round_trip``: decoding them gives
-    the text back; a text that contains the mark for blanks does not come back. Null counts as empty.
+    ``round_trip``: the SentencePiece library decodes the ids to the same text. A text that contains the
+    mark for blanks does not come back. Null counts as empty.
     """
 
     def run(ids, texts):
         texts = [t.decode("utf-8", "replace") for t in texts]
         codec = _codec(model_path)
-        found = [x.tolist() for x in codec.encode(texts)]
-        expected = _original(model_path).encode(texts, num_threads=1)
-        back = codec.decode(found)
-        return {id_col: ids, "ids": found, "n_ids": [len(x) for x in found], "same_ids": [a == b for a, b in zip(found, expected, strict=True)], "round_trip": [a == b for a, b in zip(texts, back, strict=True)]}
+        found = codec.encode(texts)
+        back = codec.decode_as_original([x.tolist() for x in found])
+        return {id_col: ids, "ids": found, "n_ids": [len(x) for x in found], "round_trip": [a == b for a, b in zip(texts, back, strict=True)]}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, run, f"`{id_col}` {kind}, ids array<int>, n_ids long, same_ids boolean, round_trip boolean", id_col, text_col)
+    return map_texts(docs, run, f"`{id_col}` {kind}, ids array<int>, n_ids long, round_trip boolean", id_col, text_col)

@@ -54,12 +54,12 @@ def anomaly_scan_meters(spark: SparkSession, tables_dir: str, k: float = 3.0) ->
 
 def upsert_meter_reads(spark: SparkSession, tables_dir: str, batches_per_commit: int = 62) -> DataFrame:
     """Merge the daily arrival batches of meter reads into the curated store (latest arrival wins)."""
-    from tempora.session import table_path
+    from tempora.session import store_path
     from tempora.sources.merge_store import merge_arrivals
 
     reads = read_table(spark, tables_dir, "meter_reads")
     meters = read_table(spark, tables_dir, "meters")
-    return merge_arrivals(spark, reads, meters, table_path(spark, "meter_reads_store"), batches_per_commit)
+    return merge_arrivals(spark, reads, meters, store_path(spark, tables_dir, "meter_reads"), batches_per_commit)
 
 
 # Reference SQL (DuckDB) of the daily site load, over the raw tables.

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tempora.functions.columns import nan_to_null
 from tempora.plans.inputs import takings
-from tempora.session import table_path, write_table
+from tempora.session import store_path, table_path, write_table
 from tempora.sources import files, synthetic, uploads
 from tempora.sources.roles import guess_roles
 from tempora.sources.tables import read_table
@@ -87,5 +87,5 @@ def load_or_build_panel(spark: SparkSession, tables_dir: str, kind: str = "sales
     builders = {"sales": shop_sales_panel, "energy": meter_energy_panel}
     if kind not in builders:
         raise ValueError(f"unknown panel kind: {kind}")
-    path = path or table_path(spark, f"{kind}_panel")
+    path = path or store_path(spark, tables_dir, f"{kind}_panel")
     return files.load_or_build(spark, path, lambda: builders[kind](spark, tables_dir), force)

@@ -10,7 +10,7 @@ from tempora.operators import arima_models as am
 from tempora.operators import diagnostics as diag
 from tempora.plans.analysis import additive_components
 from tempora.plans.inputs import known_takings
-from tempora.session import table_path, write_table
+from tempora.session import store_path, write_table
 from tempora.sources import files
 from tempora.sources.curate import TAKINGS_KEYS
 
@@ -82,7 +82,7 @@ def model_store(spark: SparkSession, tables_dir: str, name: str = "takings_arima
                 metadata: dict[str, str] | None = None) -> DataFrame:
     """Save the ARIMA model table under a name and new version, then load that name's latest version."""
     models = stored_arima(spark, tables_dir).withColumn("model_type", F.lit("arima"))
-    path = table_path(spark, "model_store")
+    path = store_path(spark, tables_dir, "models")
     files.save_models(models, path, name, metadata or {"source": "shop_takings", "horizon": "30"})
     latest = files.load_models(spark, path, name)
     return latest.select("name", "version", *K, "model_type", "p", "d", "q", "aic", "bic", "metadata")

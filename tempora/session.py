@@ -1,9 +1,9 @@
 """Session plumbing: where jobs write their tables, and how Python workers import this package.
 
 Jobs that persist a table (curated series, model stores, feature tables) write under one shared
-folder taken from the session, in this order: ``spark.tempora.outputDir`` when set, otherwise a
-``tempora`` folder inside the session's checkpoint folder (``spark.checkpoint.dir``), otherwise a
-``tempora`` folder inside the session's warehouse (``spark.sql.warehouse.dir``). On a cluster all
+folder named by the session's settings, in this order: ``spark.tempora.outputDir`` when set, otherwise
+a ``tempora`` folder inside ``spark.checkpoint.dir``, otherwise one inside the warehouse
+(``spark.sql.warehouse.dir``). Sessions with the same settings share it, so stores outlast them. On a cluster all
 three name storage every executor can reach (HDFS, S3, a shared mount); the library never makes
 up a machine-local folder of its own.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import shutil
+import uuid
+import zlib
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ def output_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = checkpoint_dir(spark)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/tempora"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tempora"
@@ -47,14 +49,21 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
 
+def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a store that outlasts the session. Each input folder has stores of its own."""
+    return table_path(spark, f"stores/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}/{name}")
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
-    """Overwrite the named table and return it read back, which also cuts the lineage.
+    """Write one run of the named table and return it read back, which also cuts the lineage.
+
+    Every run has its own folder below the table's, so a result that is still held stays readable.
 
     A job that fails half-way leaves no partial table behind for readers: Spark's commit
-    protocol only publishes the files of tasks that finished, and a re-run overwrites them.
+    protocol only publishes the files of tasks that finished.
     """
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    path = f"{table_path(spark, name)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

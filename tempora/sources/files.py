@@ -63,7 +63,7 @@ def save_models(models: DataFrame, path: str, name: str, metadata: dict[str, str
     meta_col = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
     version = dt.datetime.now()
     stamped = models.select(
-        F.lit(name).alias("name"), F.lit(version).cast("timestamp_ntz").alias("version"), "*",
+        F.lit(name).alias("name"), F.lit(str(version)).cast("timestamp_ntz").alias("version"), "*",
         meta_col.alias("metadata"),
     )
     stamped.write.mode("append").partitionBy("name", "version").parquet(path)
@@ -78,7 +78,7 @@ def load_models(spark: SparkSession, path: str, name: str, version=None) -> Data
         latest = rows.agg(F.max("version").alias("version"))
         rows = rows.join(latest, "version", "left_semi")
     else:
-        rows = rows.filter(F.col("version") == F.lit(version).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("version") == F.lit(str(version)).cast("timestamp_ntz"))
     cols = ["name", "version"] + [c for c in rows.columns if c not in ("name", "version")]
     return rows.select(*cols)
 

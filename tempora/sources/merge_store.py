@@ -5,8 +5,8 @@ Layout under the store folder:
 * ``data/commit=<c>/read_date=<d>/``: Parquet files. A commit rewrites only the read dates its
   batches touch; the current content of a read date is the one written by the latest commit
   that touched it.
-* ``log/``: one row per applied batch: ``batch_date, commit, read_date`` (one row per touched
-  read date). Appending it is the commit point: a commit whose log rows were never written is
+* ``log/``: one file per commit with a row per applied batch and touched read date:
+  ``batch_date, n_reads, commit, read_date``. Appending it is the commit point: a commit whose log rows were never written is
   invisible to readers and its folder is overwritten when the work is redone.
 
 The merge rule (latest ``received_at``, then largest ``read_id``) is idempotent, commutative and
@@ -26,6 +26,7 @@ from tempora.sources.curate import kwh
 
 KEY = ["meter_id", "read_at"]
 COLUMNS = ["meter_id", "read_at", "y", "status", "read_id", "received_at"]
+SCHEMA = "meter_id bigint, read_at timestamp_ntz, y double, status string, read_id bigint, received_at timestamp_ntz"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,18 +56,19 @@ class MeterReadStore:
         """The merged table ``meter_id, read_at, y, status, read_id, received_at``."""
         log = self.log()
         if log is None:
-            schema = "meter_id bigint, read_at timestamp_ntz, y double, status string, read_id bigint, received_at timestamp_ntz"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], SCHEMA)
         latest = log.groupBy("read_date").agg(F.max("commit").alias("commit"))
-        data = self.spark.read.parquet(self._data_path)
+        data = self.spark.read.schema(f"{SCHEMA}, commit int, read_date date").parquet(self._data_path)
         return data.join(F.broadcast(latest), ["commit", "read_date"], "left_semi").select(*COLUMNS)
 
-    def applied_batches(self) -> set:
+    def applied_batches(self) -> dict:
+        """How many reads each applied batch date had when it was last merged."""
         log = self.log()
-        return set() if log is None else {r.batch_date for r in log.select("batch_date").distinct().collect()}
+        return {} if log is None else {r.batch_date: r.n for r in log.groupBy("batch_date").agg(F.max_by("n_reads", "commit").alias("n")).collect()}
 
-    def apply(self, batch: DataFrame, batch_dates: list) -> None:
-        """Merge ``batch`` (resolved columns ``COLUMNS``) as one commit recording ``batch_dates``."""
+    def apply(self, batch: DataFrame, batch_dates: dict) -> None:
+        """Merge ``batch`` (resolved columns ``COLUMNS``) as one commit recording ``batch_dates`` and their
+        numbers of reads. A batch without a row to store is recorded too, with no read date."""
         log = self.log()
         commit = 0 if log is None else (log.agg(F.max("commit")).first()[0] + 1)
         rows = batch.select(*COLUMNS).withColumn("read_date", F.to_date("read_at"))
@@ -79,9 +81,9 @@ class MeterReadStore:
             F.max_by(F.struct("y", "status", "read_id", "received_at"), F.struct("received_at", "read_id")).alias("w")
         ).select(*KEY, "w.*").withColumn("read_date", F.to_date("read_at"))
         merged.write.mode("overwrite").partitionBy("read_date").parquet(f"{self._data_path}/commit={commit}")
-        written = self.spark.read.parquet(f"{self._data_path}/commit={commit}").select("read_date").distinct()
-        entries = written.withColumn("batch_date", F.explode(F.array(*[F.lit(d) for d in batch_dates])))
-        entries.select("batch_date", F.lit(commit).alias("commit"), "read_date").write.mode("append").parquet(self._log_path)
+        applied = F.array(*[F.struct(F.lit(d).alias("batch_date"), F.lit(n).cast("bigint").alias("n_reads")) for d, n in batch_dates.items()])
+        entries = touched.unionByName(self.spark.createDataFrame([(None,)], "read_date date")).select(F.explode(applied).alias("b"), "read_date")
+        entries.select("b.*", F.lit(commit).alias("commit"), "read_date").coalesce(1).write.mode("append").parquet(self._log_path)
 
 
 def resolve_batch(reads: DataFrame, meters: DataFrame) -> DataFrame:
@@ -97,17 +99,19 @@ def resolve_batch(reads: DataFrame, meters: DataFrame) -> DataFrame:
 
 def merge_arrivals(spark: SparkSession, reads: DataFrame, meters: DataFrame, path: str,
                    batches_per_commit: int = 62) -> DataFrame:
-    """Apply every not yet applied daily batch of ``reads`` (grouped by the date of ``received_at``)
-    to the store at ``path`` in ascending date order, then return the current table.
+    """Apply the daily batches of ``reads`` (by the date of ``received_at``) to the store at ``path`` in
+    ascending date order, then return the current table. Batches already applied are skipped, unless
+    reads have been added to them since.
 
     Safe to re-run and to restart after a stop: applied batch dates are read from the store's log.
     """
     store = MeterReadStore(spark, path)
     done = store.applied_batches()
     dated = reads.withColumn("_batch", F.to_date("received_at"))
-    dates = sorted(r._batch for r in dated.select("_batch").distinct().collect() if r._batch not in done)
+    found = {r._batch: r["count"] for r in dated.groupBy("_batch").count().collect()}
+    dates = sorted(d for d, n in found.items() if done.get(d) != n)
     for i in range(0, len(dates), batches_per_commit):
         group = dates[i:i + batches_per_commit]
-        batch = dated.filter((F.col("_batch") >= F.lit(group[0])) & (F.col("_batch") <= F.lit(group[-1])))
-        store.apply(resolve_batch(batch.drop("_batch"), meters), group)
+        batch = dated.filter(F.col("_batch").isin(group))
+        store.apply(resolve_batch(batch.drop("_batch"), meters), {d: found[d] for d in group})
     return store.current()

@@ -62,7 +62,7 @@ def sales_panel(ids: DataFrame, id_col: str = "shop_id", seed: int = 42, points:
     """Daily sales per id: 500 + 0.1 t + 100 (s(365) + 0.5 s(7)) + weekday + holiday + N(0, 20^2), floored at 0."""
     base = ids.select(F.col(id_col)).distinct()
     rows = base.select(id_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))).alias("t"))
-    date = F.timestamp_add("DAY", F.col("t"), F.lit(dt.datetime.fromisoformat(start)).cast("timestamp_ntz"))
+    date = F.timestamp_add("DAY", F.col("t"), F.lit(start).cast("timestamp_ntz"))
     rows = rows.withColumn("date", date)
     t = F.col("t").cast("double")
     dow = F.weekday("date")
@@ -87,7 +87,7 @@ def energy_panel(ids: DataFrame, id_col: str = "meter_id", seed: int = 42, point
     bands + holiday + N(0, 10^2), floored at 0."""
     base = ids.select(F.col(id_col)).distinct()
     rows = base.select(id_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))).alias("t"))
-    stamp = F.timestamp_add("HOUR", F.col("t"), F.lit(dt.datetime.fromisoformat(start)).cast("timestamp_ntz"))
+    stamp = F.timestamp_add("HOUR", F.col("t"), F.lit(start).cast("timestamp_ntz"))
     rows = rows.withColumn("timestamp", stamp)
     t = F.col("t").cast("double")
     dow, hour = F.weekday("timestamp"), F.hour("timestamp")

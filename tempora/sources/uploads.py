@@ -20,6 +20,9 @@ MISSING_TOKENS = ["", "n/a", "nan", "-", "?", "null"]
 # yyyy-MM-dd, optionally followed by HH:mm:ss after a space or a T
 STAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
 
+# digits with an optional sign, decimal point and exponent; no type suffix, no word for infinity
+NUMBER_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and trailing carriage returns."""
@@ -55,7 +58,8 @@ def parse_stamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A number with thousands separators removed; NULL when it is not one."""
-    return F.regexp_replace(text, ",", "").try_cast("double")
+    plain = F.trim(F.regexp_replace(text, ",", ""))
+    return F.when(plain.rlike(NUMBER_PATTERN), plain.try_cast("double"))
 
 
 def split_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

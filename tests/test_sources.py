@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempora.sources import files, synthetic
+from tempora.operators.diagnostics import acf
+from tempora.session import write_table
+from tempora.sources.uploads import parse_number
 from tempora.sources.merge_store import merge_arrivals
 from tempora.sources.roles import guess_time_column, guess_value_column
 from tempora.sources.uploads import parse_uploaded_series
@@ -120,3 +123,32 @@ def test_merge_store_laws(spark, tmp_path):
     assert len(got) == 3 and 99 not in {k[0] for k in got}
     assert got[(10, t(2024, 1, 1, 0))].y == 6.0 and got[(10, t(2024, 1, 1, 0))].read_id == 3
     assert got[(11, t(2024, 1, 2, 0))].y == pytest.approx(3.0)
+
+
+def test_merge_store_takes_late_reads_and_batches_of_unknown_meters(spark, tmp_path):
+    day = dt.datetime(2024, 1, 2)
+    schema = "read_id long, meter_id long, read_at timestamp_ntz, reading double, status string, received_at timestamp_ntz"
+    read = lambda i, meter, hour: (i, meter, day.replace(hour=hour), 1.0, "OK", day + dt.timedelta(days=1))
+    meters = spark.createDataFrame([(1, "kWh")], "meter_id long, unit string")
+    path = str(tmp_path / "late")
+    merged = lambda rows: merge_arrivals(spark, spark.createDataFrame(rows, schema), meters, path).count()
+    assert merged([read(1, 9, 0)]) == 0
+    assert merged([read(1, 9, 0), read(2, 1, 1)]) == 1
+    assert merged([read(1, 9, 0), read(2, 1, 1), read(3, 1, 2)]) == 2
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    texts = ["6f", "Infinity", "1e3", " 1,234.5 ", "-.5", "0x1", "", "7d"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, s string").orderBy("i").select(parse_number(F.col("s"))).collect()
+    assert [r[0] for r in rows] == [None, None, 1000.0, 1234.5, -0.5, None, None, None]
+
+
+def test_a_held_result_survives_the_next_run(spark):
+    first = write_table(spark.range(3), spark, "held")
+    write_table(spark.range(5), spark, "held")
+    assert first.count() == 3
+
+
+def test_constant_series_has_no_autocorrelation(spark):
+    values = spark.range(300).select(F.lit("a").alias("k"), F.col("id").alias("pos"), F.lit(0.1).alias("y"))
+    assert acf(values, ["k"]).where("acf IS NOT NULL").isEmpty()

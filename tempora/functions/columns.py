@@ -37,9 +37,12 @@ def positive_part(c: Column) -> Column:
 def fold_text(s: pd.Series) -> pd.Series:
     """Canonical text key: Unicode NFC, all white space removed, case folded.
 
-    Spark has no Unicode normaliser, so this runs on Arrow batches in the Python worker.
+    Spark has no Unicode normaliser, so this runs on Arrow batches in the Python worker, once for
+    each distinct text of a batch.
     """
-    return s.str.normalize("NFC").str.replace(r"\s+", "", regex=True).str.casefold()
+    codes, texts = pd.factorize(s, use_na_sentinel=True)
+    folded = pd.Series(texts, dtype=object).str.normalize("NFC").str.replace(r"\s+", "", regex=True).str.casefold()
+    return folded.reindex(codes).where(codes >= 0, None).reset_index(drop=True)
 
 
 def ts_at_midnight(c: Column | str) -> Column:

@@ -241,8 +241,8 @@ def cutoff_backtest(
 
 def horizon_metrics(results: DataFrame, keys: list[str], rolling_window: float = 0.1) -> DataFrame:
     """Error metrics by forecast horizon, each over the nearest ``rolling_window`` share of all
-    predictions of a series and model, taken from that horizon and the next shorter ones (the
-    furthest horizon group weighted in part). Horizons with too few predictions are left out.
+    predictions of a series and model, taken from that horizon and the next shorter ones. Of the last
+    horizon that is needed all predictions count, each in part, so row order makes no difference. Horizons with too few predictions are left out.
     Percentage errors are fractions. One grouped pandas function per series and model; a group
     holds at most cutoffs x horizon rows."""
     import numpy as np
@@ -260,6 +260,20 @@ def horizon_metrics(results: DataFrame, keys: list[str], rolling_window: float =
                          StructField("n", LongType()), *[StructField(mn, DoubleType()) for mn in metrics]])
     names = schema.fieldNames()
 
+    def weighted_mean(values, weights):
+        known = np.isfinite(values)
+        return float(np.average(values[known], weights=weights[known])) if known.any() else None
+
+    def weighted_median(values, weights):
+        known = np.isfinite(values)
+        if not known.any():
+            return None
+        order = np.argsort(values[known])
+        values, reached = values[known][order], np.cumsum(weights[known][order])
+        half = reached[-1] / 2
+        low, high = np.searchsorted(reached, half * (1 - 1e-12)), np.searchsorted(reached, half * (1 + 1e-12), side="right")
+        return float((values[low] + values[min(high, len(values) - 1)]) / 2)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("horizon_days", kind="stable")
         y, yh = pdf["y"].to_numpy(float), pdf["yhat"].to_numpy(float)
@@ -278,15 +292,17 @@ def horizon_metrics(results: DataFrame, keys: list[str], rolling_window: float =
             upto = np.searchsorted(hz, h, side="right")
             if upto < wnd:
                 continue
-            sl = slice(upto - wnd, upto)
+            last = hz[upto - wnd]
+            start, end = np.searchsorted(hz, last, side="left"), np.searchsorted(hz, last, side="right")
+            weights = np.ones(upto - start)
+            weights[:end - start] = (wnd - (upto - end)) / (end - start)
+            sl = slice(start, upto)
             row = {k: pdf[k].iloc[0] for k in keys}
             row.update({
                 "model": pdf["model"].iloc[0], "horizon_days": int(h), "n": wnd,
-                "mse": float(np.mean(e[sl] ** 2)), "mae": float(np.mean(np.abs(e[sl]))),
-                "mape": float(np.nanmean(ape[sl])) if np.any(np.isfinite(ape[sl])) else None,
-                "mdape": float(np.nanmedian(ape[sl])) if np.any(np.isfinite(ape[sl])) else None,
-                "smape": float(np.nanmean(sape[sl])) if np.any(np.isfinite(sape[sl])) else None,
-                "coverage": float(np.mean(cover[sl])) if has_bounds else None,
+                "mse": weighted_mean(e[sl] ** 2, weights), "mae": weighted_mean(np.abs(e[sl]), weights),
+                "mape": weighted_mean(ape[sl], weights), "mdape": weighted_median(ape[sl], weights),
+                "smape": weighted_mean(sape[sl], weights), "coverage": weighted_mean(cover[sl], weights),
             })
             row["rmse"] = float(np.sqrt(row["mse"]))
             out.append(row)

@@ -29,12 +29,10 @@ def curate_takings(takings: DataFrame) -> DataFrame:
     The department key ignores Unicode composition, white space and case. Among rows of one
     shop, department and day the latest ``recorded_at`` wins, ties to the largest ``takings_id``.
     """
-    # the Unicode fold runs in Python, so it runs once per distinct spelling, not once per row;
-    # the spelling table is tiny and adaptive execution broadcasts it into the join
-    spellings = takings.select("dept").distinct().withColumn("dept_key", fold_text(F.col("dept")))
-    keyed = takings.select(
-        "shop_id", "dept", "business_date", "recorded_at", "takings_id", "amount", "currency",
-    ).join(spellings, "dept", "inner").drop("dept")
+    # folded on the rows as they are read: a join on the few departments would shuffle all rows to a few tasks
+    keyed = takings.filter(F.col("dept").isNotNull()).select(
+        "shop_id", fold_text(F.col("dept")).alias("dept_key"), "business_date", "recorded_at", "takings_id", "amount", "currency",
+    )
     winners = keyed.groupBy("shop_id", "dept_key", "business_date").agg(
         F.max_by(
             F.struct("amount", "currency", "takings_id"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tempora.sources.roles import time_index, value_index
 
-# a comma followed by an even number of double quotes up to the end of the line is outside quotes
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# a comma and the field after it; a quoted part may hold commas and, if never closed, ends with the line
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 # tokens that stand for a missing value (compared trimmed and lower-cased)
 MISSING_TOKENS = ["", "n/a", "nan", "-", "?", "null"]
 # yyyy-MM-dd, optionally followed by HH:mm:ss after a space or a T
@@ -39,7 +39,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line, split on commas outside double quotes, trimmed and unquoted."""
-    return F.transform(F.split(line, SPLIT_OUTSIDE_QUOTES, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), unquote)
 
 
 def parse_stamp(text: Column) -> Column:
@@ -119,17 +119,19 @@ def parse_uploaded_series(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: ``upload_id, col, name, type`` with type ``double``, ``timestamp`` or
-    ``string``: the narrowest type every non-missing value of the column parses as."""
+    ``string``: the narrowest type every non-missing value of the column parses as. A column without
+    any value is ``string``."""
     headers, data = split_uploads(lines)
     cells = data.filter(~F.col("blank")).select("upload_id", F.posexplode("fields").alias("col", "text"))
     present = ~F.lower(F.col("text")).isin(*MISSING_TOKENS)
     kinds = cells.groupBy("upload_id", "col").agg(
         F.bool_and(~present | parse_number(F.col("text")).isNotNull()).alias("_num"),
         F.bool_and(~present | parse_stamp(F.col("text")).isNotNull()).alias("_ts"),
+        F.bool_or(present).alias("_any"),
     )
     names = headers.select("upload_id", F.posexplode("names").alias("col", "name"))
     typed = names.join(kinds, ["upload_id", "col"], "left")
-    kind = F.when(F.col("_ts"), F.lit("timestamp")).when(F.col("_num"), F.lit("double")).otherwise(F.lit("string"))
+    kind = F.when(~F.col("_any"), F.lit("string")).when(F.col("_ts"), F.lit("timestamp")).when(F.col("_num"), F.lit("double")).otherwise(F.lit("string"))
     return typed.select("upload_id", F.col("col").cast("int"), "name", kind.alias("type"))
 
 
@@ -141,29 +143,36 @@ def unique_name(name: Column, col: Column) -> Column:
 
 
 def read_uploaded_csv(lines: DataFrame) -> DataFrame:
-    """Every uploaded file as named, typed columns: one row per data line whose field count matches
-    its header, with the parsed time column ``ts`` and the other columns in ``numbers`` (doubles)
-    and ``texts`` (strings) keyed by the header name."""
+    """Every uploaded file as named, typed columns: one row per data line.
+
+    ``ts`` is the parsed time column; the other columns are in ``numbers`` (doubles), ``stamps`` (time
+    stamps) and ``texts`` (strings), keyed by the header name. A line that does not fit its header has
+    a ``problem`` ('no header', 'blank line' or 'field count') and its ``fields`` as they stand instead.
+    """
     headers, data = split_uploads(lines)
     types = infer_column_types(lines).withColumn("name", unique_name(F.col("name"), F.col("col")))
     schema = types.groupBy("upload_id").agg(
         F.sort_array(F.collect_list(F.struct("col", "name", "type"))).alias("cols")
     )
     hdr = headers.select("upload_id", F.size("names").alias("_nf"), time_index(F.col("names")).alias("_ti"))
-    j = data.filter(~F.col("blank")).join(hdr, "upload_id", "inner").join(schema, "upload_id", "inner")
-    j = j.filter(F.size("fields") == F.col("_nf"))
+    j = data.join(hdr.join(schema, "upload_id"), "upload_id", "left")
+    problem = (F.when(F.col("_nf").isNull(), F.lit("no header")).when(F.col("blank"), F.lit("blank line"))
+               .when(F.size("fields") != F.col("_nf"), F.lit("field count")))
+    j = j.withColumn("problem", problem)
+    fits = F.col("problem").isNull()
     pairs = F.arrays_zip(F.col("cols"), F.col("fields"))
-    num = F.map_from_entries(F.transform(
-        F.filter(pairs, lambda p: p["cols"]["type"] == "double"),
-        lambda p: F.struct(p["cols"]["name"], F.when(~F.lower(p["fields"]).isin(*MISSING_TOKENS), parse_number(p["fields"]))),
-    ))
-    txt = F.map_from_entries(F.transform(
-        F.filter(pairs, lambda p: p["cols"]["type"] == "string"),
-        lambda p: F.struct(p["cols"]["name"], p["fields"]),
-    ))
+
+    def columns_of(kind: str, value) -> Column:
+        chosen = F.filter(pairs, lambda p: (p["cols"]["type"] == kind) & ((F.lit(kind) != "timestamp") | (p["cols"]["col"] + 1 != F.coalesce("_ti", F.lit(0)))))
+        return F.when(fits, F.map_from_entries(F.transform(chosen, lambda p: F.struct(p["cols"]["name"], value(p["fields"])))))
+
+    known = lambda text: ~F.lower(text).isin(*MISSING_TOKENS)
     return j.select(
         "upload_id", "file_name", F.col("line_no").cast("int"),
-        F.element_at(F.col("cols"), F.col("_ti"))["name"].alias("time_column"),
-        parse_stamp(F.element_at(F.col("fields"), F.col("_ti"))).alias("ts"),
-        num.alias("numbers"), txt.alias("texts"),
+        F.try_element_at(F.col("cols"), F.col("_ti"))["name"].alias("time_column"),
+        F.when(fits, parse_stamp(F.try_element_at(F.col("fields"), F.col("_ti")))).alias("ts"),
+        columns_of("double", lambda text: F.when(known(text), parse_number(text))).alias("numbers"),
+        columns_of("timestamp", lambda text: F.when(known(text), parse_stamp(text))).alias("stamps"),
+        columns_of("string", lambda text: text).alias("texts"),
+        "problem", F.when(~fits, F.col("fields")).alias("fields"),
     )

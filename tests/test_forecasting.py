@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tempora.operators.baselines import forecast_baselines
 from tempora.operators.evaluation import accuracy_report, forecast_errors, leaderboard
-from tempora.plans.backtest import Folds, backtest_errors
+from tempora.plans.backtest import Folds, backtest_errors, horizon_metrics
 from tempora.sources.curate import non_null_series
 
 from series_helpers import daily
@@ -110,3 +110,11 @@ def test_backtest_forecasts_match_refit(spark):
     assert row.yhat == pytest.approx(sum(values[113:120]) / 7)
     row = errors.filter((F.col("fold") == 1) & (F.col("model") == "mean") & (F.col("step") == 5)).first()
     assert row.yhat == pytest.approx(sum(values[10:110]) / 100)
+
+
+def test_horizon_metrics_do_not_depend_on_row_order(spark):
+    rows = [("a", "m", h, float(10 + h), float(10 + h - e)) for h in (1, 2, 3) for e in (1.0, 3.0)]
+    schema = "k string, model string, horizon_days int, y double, yhat double"
+    measure = lambda r: {x.horizon_days: x.mse for x in horizon_metrics(spark.createDataFrame(r, schema), ["k"], 0.5).collect()}
+    forward, backward = measure(rows), measure(rows[::-1])
+    assert forward == backward and forward == pytest.approx({2: 5.0, 3: 5.0})

@@ -105,3 +105,28 @@ def test_stl_operator_skips_short_series(make_series):
     comp = decomposition.decompose_stl(known, ["sid"], 7)
     assert {r.sid for r in comp.select("sid").distinct().collect()} == {"a"}
     assert comp.count() == 30
+
+
+def test_more_random_starts_do_not_beat_the_fit():
+    rng = np.random.default_rng(3)
+    shocks = rng.normal(size=400)
+    y = np.zeros(400)
+    for t in range(2, 400):
+        y[t] = 0.5 * y[t - 1] + 0.3 * y[t - 2] + shocks[t] + 0.6 * shocks[t - 1]
+    spec = arima.Spec(3, 0, 2, mean=True)
+    found = arima.fit(y, spec)
+    f = arima._objective(spec, y, float(y.mean()), float(y.std()))
+    _, others = arima.bfgs(f, rng.normal(size=(12, 6)))
+    assert found.loglik >= -len(y) * np.min(others) - 0.05
+
+
+def test_order_search_recovers_simulated_orders():
+    rng = np.random.default_rng(11)
+    shocks = rng.normal(size=1500)
+    ar, ma = np.zeros(1500), shocks.copy()
+    for t in range(1, 1500):
+        ar[t] = 0.7 * ar[t - 1] + shocks[t]
+        ma[t] += 0.7 * shocks[t - 1]
+    for y, order in ((ar, (1, 0, 0)), (ma, (0, 0, 1))):
+        chosen = am.choose_sarima_order(y)
+        assert (chosen.p, chosen.d, chosen.q) == order and chosen.sp + chosen.sq <= 1

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tempora.sources import files, synthetic
 from tempora.operators.diagnostics import acf
 from tempora.session import write_table
-from tempora.sources.uploads import parse_number
+from tempora.sources.curate import curate_takings
 from tempora.sources.merge_store import merge_arrivals
 from tempora.sources.roles import guess_time_column, guess_value_column
-from tempora.sources.uploads import parse_uploaded_series
+from tempora.sources.uploads import parse_number, parse_uploaded_series, read_uploaded_csv, split_fields
 
 LINE_SCHEMA = "upload_id bigint, line_no int, file_name string, line string"
 
@@ -152,3 +152,29 @@ def test_a_held_result_survives_the_next_run(spark):
 def test_constant_series_has_no_autocorrelation(spark):
     values = spark.range(300).select(F.lit("a").alias("k"), F.col("id").alias("pos"), F.lit(0.1).alias("y"))
     assert acf(values, ["k"]).where("acf IS NOT NULL").isEmpty()
+
+
+def test_fields_split_outside_quotes_and_an_open_quote_ends_with_the_line(spark):
+    lines = ['a,"b,c",d', ",x,", 'a,b,"c, d', '"say ""hi"", you",2', ""]
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, s string").orderBy("i").select(split_fields(F.col("s"))).collect()
+    assert [r[0] for r in rows] == [["a", "b,c", "d"], ["", "x", ""], ["a", "b", '"c, d'], ['say "hi", you', "2"], [""]]
+
+
+def test_read_uploaded_csv_keeps_every_line_and_column(spark):
+    # made-up file with a second time column, an empty column, a blank line and a short line
+    text = ["date,amount,checked,note", "2024-01-01,5,2024-02-01,", "", "2024-01-02,6", "2024-01-03,n/a,2024-02-03,"]
+    lines = spark.createDataFrame([(1, i, "f.csv", t) for i, t in enumerate(text)] + [(2, 1, "g.csv", "1,2")], "upload_id int, line_no int, file_name string, line string")
+    rows = {(r.upload_id, r.line_no): r for r in read_uploaded_csv(lines).collect()}
+    assert {k: r.problem for k, r in rows.items()} == {(1, 1): None, (1, 2): "blank line", (1, 3): "field count", (1, 4): None, (2, 1): "no header"}
+    assert rows[1, 1].numbers == {"amount": 5.0} and rows[1, 4].numbers == {"amount": None}
+    assert rows[1, 1].stamps == {"checked": dt.datetime(2024, 2, 1)} and rows[1, 1].texts == {"note": ""}
+    assert rows[1, 3].fields == ["2024-01-02", "6"] and rows[1, 1].ts == dt.datetime(2024, 1, 1)
+
+
+def test_department_spellings_fold_without_a_join(spark):
+    schema = "shop_id long, dept string, business_date date, recorded_at timestamp_ntz, takings_id long, amount double, currency string"
+    day = dt.date(2024, 1, 1)
+    rows = [(1, d, day, dt.datetime(2024, 1, 2), i, float(i), "eur") for i, d in enumerate(["Cafe\u0301", " caf\u00e9", None, "Toys"])]
+    found = curate_takings(spark.createDataFrame(rows, schema))
+    assert {(r.dept_key, r.y) for r in found.collect()} == {("caf\u00e9", 1.0), ("toys", 3.0)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -10,7 +10,7 @@ from tempora.operators import arima_models as am
 from tempora.operators import diagnostics as diag
 from tempora.plans.analysis import additive_components
 from tempora.plans.inputs import known_takings
-from tempora.session import store_path, write_table
+from tempora.session import cut_lineage, store_path, write_table
 from tempora.sources import files
 from tempora.sources.curate import TAKINGS_KEYS
 
@@ -176,6 +176,7 @@ def model_tournament(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFr
     model_err = actuals.join(fitted, [*K, "step"], "inner").select(
         *K, "model", "step", "ts", "y", "yhat", e.alias("e"), F.abs(e).alias("abs_e"))
     errors = base_err.select(*K, "model", "step", "ts", "y", "yhat", "e", "abs_e").unionByName(model_err)
+    errors = cut_lineage(errors, "model_tournament_errors")  # read twice below; every model is fitted once
     rep = accuracy_report(errors, [*K, "model"], folds.select(*K, "mase_den"))
     board = write_table(leaderboard(rep, K).select(*K, "model", "rank", "rmse", "mae", "mape", "smape", "r2", "mase",
                                                    "score", "grade"), spark, "model_tournament_leaderboard")

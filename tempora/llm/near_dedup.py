@@ -5,8 +5,8 @@
    collapse into one representative.
 2. Documents that share a band key are candidates. Instead of all pairs of a bucket, each member meets
    the bucket's hub, the member that shares most band keys with others. The population count of the
-   exclusive or of two sketches estimates their similarity; hopeless pairs stop there, all others are
-   confirmed on the full sets.
+   exclusive or of two sketches estimates their similarity; all but hopeless pairs are confirmed on the
+   full sets. Members foreign to their hub are split by further bands and get hubs of their own.
 3. Members that their hub does not resemble meet the other members around that hub, in blocks.
 4. Components of the confirmed links give the groups.
 """
@@ -121,13 +121,35 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Each document with the hubs of its buckets: ``hub, id`` without repeats. ``members``: ``id, key``."""
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """``key, band, id, hub`` of the members of shared buckets but for the hubs. ``members``: ``key, band, id``."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = cut_lineage(members.join(sizes, "key"), "shared_bands")
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
     hubs = shared.join(company, "id").groupBy("key").agg(F.max_by("id", F.struct("company", "id")).alias("hub"))
-    return shared.join(hubs, "key").where("id != hub").select("hub", "id").distinct()
+    return shared.join(hubs, "key").where("id != hub").select("key", "band", "id", "hub")
+
+
+def _candidates(signed: DataFrame, least: float) -> DataFrame:
+    """``hub, id``: each document with the hubs of its buckets whose sketches promise ``least`` similarity.
+
+    What resembles the hub cannot resemble a member that is foreign to it. The foreign members of a
+    bucket are therefore split by a further band, and the parts get hubs of their own, until no part
+    has two members. Bands are added in ascending order, so no combination comes twice.
+    """
+    sketches = signed.select("id", "sketch")
+    flipped = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    members, found = signed.select("id", F.posexplode("keys").alias("band", "key")), []
+    while True:
+        placed = _with_hubs(members)
+        pairs = placed.select("hub", "id").distinct().join(sketches, "id").join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+        judged = cut_lineage(pairs.select("hub", "id", (sketch_similarity(flipped) >= least).alias("likely")), "screened")
+        found.append(judged.where("likely").select("hub", "id"))
+        if judged.where("NOT likely").isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        foreign = placed.join(judged.where("NOT likely"), ["hub", "id"], "left_semi").join(signed.select("id", "keys"), "id")
+        further = foreign.select("id", F.col("key").alias("within"), F.col("band").alias("after"), F.posexplode("keys").alias("band", "next"))
+        members = further.where("band > after").select("id", "band", F.xxhash64("within", "next").alias("key"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,12 +217,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col
     classes = full.groupBy(*prints).agg(F.min("id").alias("first"))
     alone = full.join(classes.select(F.col("first").alias("id"), *prints), ["id", *prints], "left_semi")
 
-    pairs = _hub_pairs(alone.select("id", F.explode("keys").alias("key")))
-    sketches = alone.select("id", "sketch")
-    flipped = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
-    screened = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-    screened = cut_lineage(screened.select("hub", "id", (sketch_similarity(flipped) >= percent / 100 - SLACK).alias("likely")), "screened")
-    near = screened.where("likely").select("hub", "id")
+    near = cut_lineage(_candidates(alone.select("id", "keys", "sketch"), percent / 100 - SLACK), "candidates")
     wanted = near.select("id").union(near.select("hub")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
     sets = cut_lineage(map_texts(texts, lambda ids, texts: {"id": ids, "shingles": [shingle_set(t, shingle).tobytes() for t in texts]}, f"id {signed.schema['id'].dataType.simpleString()}, shingles binary", "id", "text"), "shingle_sets")

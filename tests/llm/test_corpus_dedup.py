@@ -45,6 +45,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_copies_among_documents_that_share_half_their_text(spark):
+    rng = random.Random(5)
+    common, texts = [f"c{i}" for i in range(150)], []
+    for i in range(300):
+        own = [f"p{i}x{j}" for j in range(100)]
+        texts += [" ".join(common + own), " ".join(common + own[:-5] + [f"q{i}x{rng.random()}"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 85, 3).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(1, 20)] + [(40, 41), (41, 40), (7, 7)], "a long, b long")
     assert {r["id"]: r["component"] for r in connected_components(links).collect()} == {i: 1 for i in range(1, 21)} | {40: 40, 41: 40}

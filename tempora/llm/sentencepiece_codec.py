@@ -11,6 +11,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -23,6 +24,8 @@ from tempora.llm.texts import map_texts
 MARK = "▁"
 #: Words remembered with their ids by each Python worker.
 REMEMBERED = 600_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 500
 #: Piece types of the file format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -116,36 +119,51 @@ def _packed(ids: list[int]) -> bytes:
 class Codec:
     """A rebuilt tokenizer with a memory of the words it has met.
 
-    Where blanks only ever begin a piece and the model leaves text as it is, the ids of a text are
-    those of its words one after the other, so each word is encoded once, many in one call, and its ids
-    are compared with those of the SentencePiece library. Elsewhere whole texts are.
+    Where blanks only ever begin a piece, line breaks are bytes and the model leaves text as it is, the
+    ids of a text are those of its words one after the other. Only words not met before are then encoded,
+    joined to lines, and their ids told apart by the pieces that begin with a blank. Elsewhere whole texts
+    are encoded. All ids are compared with those of the SentencePiece library.
+    A word that follows a line break keeps the break as its first character and has no blank before it.
     """
 
     def __init__(self, path: str):
         model = read_model(path)
         self.tokenizer = build_tokenizer(path)
-        self.by_word = model["dummy_prefix"] and not model["single_blanks"] and not model["charsmap"] and all(MARK not in p[0].lstrip(MARK) for p in model["pieces"])
+        apart = model["byte_fallback"] and all(MARK not in p[0].lstrip(MARK) and "\n" not in p[0] for p in model["pieces"])
+        self.by_word = apart and model["dummy_prefix"] and not model["single_blanks"] and not model["charsmap"]
         self._words: dict[str, bytes] = {}
+        self._begins = np.array([p[0].startswith(MARK) for p in model["pieces"]])
         self._original = sentencepiece.SentencePieceProcessor(model_file=path)
 
+    def _encode_checked(self, texts: list[str]) -> list[list[int]]:
+        made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if made != self._original.encode(texts, num_threads=1):
+            raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a text")
+        return made
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of words. Those with more than one blank before them are encoded alone."""
+        wide = [w for w in new if w[0] == " "]
+        self._words.update(zip(wide, map(_packed, self._encode_checked(wide)), strict=True))
+        words = list(new.difference(wide))
+        lines = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = np.fromiter(chain.from_iterable(self._encode_checked(lines)), np.int32)
+        starts = np.flatnonzero(self._begins[ids]) * ids.itemsize
+        raw, ends = ids.tobytes(), [*starts[1:].tolist(), ids.nbytes]
+        for word, start, end in zip(words, starts.tolist(), ends, strict=True):
+            self._words[word] = raw[start + ids.itemsize * (word[0] == "\n") : end]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            if made != self._original.encode(texts, num_threads=1):
-                raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a text")
-            return [np.array(ids, np.int32) for ids in made]
+            return [np.array(ids, np.int32) for ids in self._encode_checked(texts)]
         if len(self._words) > REMEMBERED or not self._words:
             self._words = {"": _packed([self.tokenizer.token_to_id(MARK)])}
         split = []
         for text in texts:
             text = text.replace(MARK, " ")
-            words = text.split(" ") if text else []
-            split.append([x[1:] for x in re.findall(" *[^ ]+| +", " " + text)] if "" in words else words)
-        new = list(set().union(*split).difference(self._words))
-        made = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        if made != self._original.encode(new, num_threads=1):
-            raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a word")
-        self._words.update((w, _packed(ids)) for w, ids in zip(new, made, strict=True))
+            words = text.replace("\n", " \n").split(" ") if text else []
+            split.append([x.removeprefix(" ") for x in re.findall("\n[^ \n]*| +[^ \n]+| +", " " + text)] if "" in words else words)
+        self._learn(set().union(*split).difference(self._words))
         return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[list[int]]) -> list[str]:

@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     that label, so a star needs two rounds and a chain a logarithmic number. Labels are checkpointed
     every round. Ids without a link are not in the result.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.where("a != b").distinct(), "links")
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = cut_lineage(links.where("a != b").select(F.inline(both_ways)).distinct(), "links")
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("component"))
     labels = cut_lineage(labels, "components")
     while True:

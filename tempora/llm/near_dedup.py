@@ -35,6 +35,8 @@ SKETCH_WORDS = 16
 SLACK = 0.15
 #: Members of a hub's surroundings that meet the unresolved ones in one task.
 BLOCK = 2_000
+#: Foreign members of buckets that are split by further bands in one task.
+ROWS_A_TASK = 10_000
 #: Word hashes remembered by each Python worker.
 REMEMBERED = 300_000
 
@@ -137,18 +139,22 @@ def _candidates(signed: DataFrame, least: float) -> DataFrame:
     bucket are therefore split by a further band, and the parts get hubs of their own, until no part
     has two members. Bands are added in ascending order, so no combination comes twice.
     """
-    sketches = signed.select("id", "sketch")
     flipped = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
     members, found = signed.select("id", F.posexplode("keys").alias("band", "key")), []
     while True:
-        placed = _with_hubs(members)
-        pairs = placed.select("hub", "id").distinct().join(sketches, "id").join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-        judged = cut_lineage(pairs.select("hub", "id", (sketch_similarity(flipped) >= least).alias("likely")), "screened")
+        pairs = _with_hubs(members).groupBy("hub", "id").agg(F.collect_list(F.struct("key", "band")).alias("places"))
+        hub_sketches = signed.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+        judged = pairs.join(signed.select("id", "sketch", "keys"), "id").join(hub_sketches, "hub").withColumn("likely", sketch_similarity(flipped) >= least)
+        judged = cut_lineage(judged.select("hub", "id", "likely", *[F.when(~F.col("likely"), F.col(c)).alias(c) for c in ("places", "keys", "sketch")]), "screened")
         found.append(judged.where("likely").select("hub", "id"))
-        if judged.where("NOT likely").isEmpty():
+        foreign = judged.where("NOT likely")
+        n = foreign.count()
+        if n == 0:
             return reduce(DataFrame.union, found).distinct()
-        foreign = placed.join(judged.where("NOT likely"), ["hub", "id"], "left_semi").join(signed.select("id", "keys"), "id")
-        further = foreign.select("id", F.col("key").alias("within"), F.col("band").alias("after"), F.posexplode("keys").alias("band", "next"))
+        foreign = foreign.coalesce(n // ROWS_A_TASK + 1)
+        signed = foreign.select("id", "sketch", "keys").dropDuplicates(["id"])
+        placed = foreign.select("id", "keys", F.inline("places").alias("within", "after"))
+        further = placed.select("id", "within", "after", F.posexplode("keys").alias("band", "next"))
         members = further.where("band > after").select("id", "band", F.xxhash64("within", "next").alias("key"))
 
 

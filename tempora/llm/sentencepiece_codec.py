@@ -146,6 +146,8 @@ class Codec:
         wide = [w for w in new if w[0] == " "]
         self._words.update(zip(wide, map(_packed, self._encode_checked(wide)), strict=True))
         words = list(new.difference(wide))
+        if not words:
+            return
         lines = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
         ids = np.fromiter(chain.from_iterable(self._encode_checked(lines)), np.int32)
         starts = np.flatnonzero(self._begins[ids]) * ids.itemsize

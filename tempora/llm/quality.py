@@ -115,9 +115,10 @@ class IsolationForest:
         return 2.0 ** (-depth / len(self.trees) / self.usual)
 
 
-def _threshold(scored: DataFrame, labels: DataFrame, id_col: str, label_col: str, spare: float) -> float:
-    """The lowest score above which at most the share ``spare`` of good labelled documents lies, where
-    it also catches more of the bad than of the good; without such a score nothing is unusual."""
+def _threshold(scored: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> float:
+    """The score that separates the labelled documents best: the share of the bad ones from it on, less that
+    of the good ones, is largest. Of equal scores the middle one counts. Where no score catches more of
+    the bad than of the good, nothing is unusual."""
     step = F.floor(F.col("anomaly") * 1000).cast("int")
     rows = scored.where(~F.col("base_failed")).join(labels.select(F.col(id_col), F.col(label_col).alias("good")), id_col).groupBy(step.alias("step"), "good").count().collect()
     good, bad = np.zeros(1002), np.zeros(1002)
@@ -125,17 +126,18 @@ def _threshold(scored: DataFrame, labels: DataFrame, id_col: str, label_col: str
         if r["good"] is not None:
             (good if r["good"] else bad)[r["step"]] += r["count"]
     above = lambda n: n[::-1].cumsum()[::-1] / max(1, n.sum())
-    fits = (above(good) <= spare) & (above(bad) > 2 * above(good))
-    return float(np.flatnonzero(fits)[0] / 1000) if fits.any() else 2.0
+    gain = above(bad) - above(good)
+    best = np.flatnonzero(gain == gain.max())
+    return float(best[len(best) // 2] / 1000) if gain.max() > 0 else 2.0
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", spare: float = 0.002) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Counts of every document, whether the fixed rules fail it, its anomaly score and the verdict.
 
     The fixed rules fail a text of fewer than ten words, or with more than a fifth of its words in
     repeated windows. The forest is grown from at most ``SAMPLE * TREES`` rows of statistics, drawn by a
     hash of the id; every document is scored. ``labels`` (``id_col, label_col``: 1 good, 0 bad) set the
-    threshold so that at most the share ``spare`` of good documents is lost. Null and empty texts fail.
+    threshold where it separates good from bad best. Null and empty texts fail.
     Without labels, or in an empty table, only the fixed rules decide.
     """
     measured = cut_lineage(text_statistics(docs, id_col, text_col), "text_statistics")
@@ -155,5 +157,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     rules = [F.col("n_words") < 10, 100 * F.col("n_repeat_words") > 20 * F.col("n_words")]
     scored = measured.mapInArrow(score, schema).withColumn("base_failed", reduce(lambda a, b: a | b, rules))
     scored = cut_lineage(scored, "text_scores")
-    limit = _threshold(scored, labels, id_col, label_col, spare)
+    limit = _threshold(scored, labels, id_col, label_col)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))

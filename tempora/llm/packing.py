@@ -34,17 +34,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizer.json`` file, run by tiktoken.
 
-    It gives the ids that the tokenizers library gives for the file, several times faster. Strings of
-    special tokens inside a text are ordinary text.
+    It gives the ids that the tokenizers library gives for the file, several times faster. The file's
+    added tokens are single ids wherever a text holds them.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {x["content"] for x in model.get("added_tokens", [])}
+    special = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(
@@ -64,10 +64,10 @@ def cut_documents(
     """
 
     def cut(ids, texts):
-        encode = byte_level_encoding(tokenizer_path).encode_ordinary
+        encoding = byte_level_encoding(tokenizer_path)
         rows = defaultdict(list)
         for doc, text in zip(ids, texts, strict=True):
-            tokens = np.array([*encode(text.decode("utf-8", "replace")), end_id], np.uint32).tobytes()
+            tokens = np.array([*encoding.encode(text.decode("utf-8", "replace"), allowed_special="all"), end_id], np.uint32).tobytes()
             total = len(tokens) // 4
             edges = [0, *range(total % capacity or capacity, total, capacity), total]
             for piece, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):

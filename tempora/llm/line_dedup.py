@@ -1,46 +1,73 @@
-"""Removal of passages that repeat across a corpus, found by overlapping windows of three lines.
+"""Removal of passages that repeat across a corpus, found by overlapping windows of three sentences.
 
-Built from DataFrame functions only. A window is three consecutive non-blank lines, compared
-without surrounding white space. The first occurrence in the corpus (smallest id, then position)
-keeps its lines; the lines of every later occurrence go.
+Built from DataFrame functions only. Lines are split at sentence ends, so a passage is found wherever it
+starts or ends in a line. A window is three consecutive sentences or short lines, compared without
+surrounding white space. The first occurrence in the corpus (smallest id, then position) keeps its
+text; the sentences of every later occurrence go.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANK = " \t\r\x0b\x0c"
 
 
+#: Between sentences of a line. Initials and abbreviations with inner stops end none.
+SENTENCE_END = r"(?<=[^\s.][^\s.][.!?] )(?=\S)|(?<=[^\s.][.!?][\"')\]»”’] )(?=\S)|(?<=[。！？])(?=\S)"
+#: Positions number the sentences of a text: line number times this, plus number in the line.
+LINE = 1 << 31
+#: Characters that a window inside fewer lines than it has sentences must hold, so that no name or phrase goes.
+LEAST = 40
+
+
+def _position(line: Column, sentence: Column) -> Column:
+    return line.cast("long") * LINE + sentence
+
+
 def _windows(text: Column, lines: int) -> Column:
-    """Array of windows: first and last line number, and 96 bits of hash of the lines between."""
-    numbered = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("i"), F.btrim(line, F.lit(BLANK)).alias("line")))
+    """Array of windows: first and last position, and 96 bits of hash of the sentences between."""
+    numbered = F.flatten(
+        F.transform(
+            F.split(text, "\n", -1),
+            lambda line, i: F.transform(F.split(line, SENTENCE_END, -1), lambda part, j: F.struct(_position(i, j).alias("i"), F.btrim(part, F.lit(BLANK)).alias("line"))),
+        )
+    )
     solid = F.filter(numbered, lambda x: x.line != "")
+
     def over(found: Column) -> Column:
         starts = F.when(F.size(found) >= lines, F.sequence(F.lit(0), F.size(found) - lines)).otherwise(F.array().cast("array<int>"))
-        return F.transform(
+        made = F.transform(
             starts,
             lambda k: F.struct(
                 F.get(found, k).i.alias("first"),
                 F.get(found, k + (lines - 1)).i.alias("last"),
                 F.xxhash64(*[F.get(found, k + j).line for j in range(lines)]).alias("h"),
                 F.hash(*[F.get(found, k + j).line for j in range(lines)]).alias("g"),
+                (
+                    reduce(and_, [F.floor(F.get(found, k + j).i / LINE) < F.floor(F.get(found, k + j + 1).i / LINE) for j in range(lines - 1)], F.lit(True))
+                    | (sum((F.length(F.get(found, k + j).line) for j in range(lines)), F.lit(0)) >= LEAST)
+                ).alias("counts"),
             ),
         )
+        return F.filter(made, lambda w: w.counts)
 
-    return F.flatten(F.transform(F.array(solid), over))  # bound as a variable, the lines are split once, not once a window
+    return F.flatten(F.transform(F.array(solid), over))  # bound as a variable, the text is split once, not once a window
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines: int = 3) -> DataFrame:
-    """Line ranges to remove: ``id, ranges`` with merged ``{from, to}`` line numbers counted from 0.
+    """Ranges to remove: ``id, ranges`` with merged ``{from, to}`` positions of sentences.
 
     Windows are counted per hash before anything is joined, so a passage that a third of all
     documents share is one partial row per task. A later occurrence that overlaps the kept one in
-    the same text only loses the lines beyond it.
+    the same text only loses the sentences beyond it.
     """
     windows = (
-        docs.where(F.col(id_col).isNotNull() & F.contains(F.col(text_col), F.lit("\n")))
+        docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.explode(_windows(F.col(text_col), lines)).alias("w"))
         .select("id", "w.first", "w.last", "w.h", "w.g")
     )
@@ -55,7 +82,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranges = later.select("id", start.alias("from"), F.col("last").alias("to")).where(F.col("from") <= F.col("to"))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("from", "to"))),
-        F.array().cast("array<struct<from:int,to:int>>"),
+        F.array().cast("array<struct<from:bigint,to:bigint>>"),
         lambda done, r: F.when(
             (F.size(done) > 0) & (r["from"] <= F.element_at(done, -1)["to"] + 1),
             F.concat(
@@ -68,25 +95,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines: int = 3) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated passages cut out of the text, and ``lines_removed``.
+    """All rows and columns of ``docs`` with repeated passages cut out of the text, and ``lines_removed``,
+    the number of lines cut in whole or in part.
 
-    Defined results: a null or empty text, a text of fewer than three non-blank lines, and a row
-    with a null id stay as they are. Every line of a text may go (a full copy); the row stays with an
-    empty text. Rows that share an id lose the same line numbers. An input column named
+    Defined results: a null or empty text, a text of fewer than three sentences or non-blank lines, and a
+    row with a null id stay as they are. Every line of a text may go (a full copy); the row stays with an
+    empty text. Rows that share an id lose the same positions. An input column named
     ``lines_removed`` is replaced; other extra columns pass through.
     """
     cut = repeated_passages(docs, id_col, text_col, lines).select(F.col("id").alias("__cut_id"), F.col("ranges").alias("__cut"))
     joined = docs.drop("lines_removed").join(cut, F.col(id_col) == F.col("__cut_id"), "left")
-    stays = F.filter(
-        F.split(F.col(text_col), "\n", -1),
-        lambda line, i: ~F.exists(F.col("__cut"), lambda r: (i >= r["from"]) & (i <= r["to"])),
-    )
-    removed = F.aggregate(F.col("__cut"), F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
-    return joined.select(
-        *[
-            (F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(F.array_join(stays, "\n")).alias(c) if c == text_col else F.col(f"`{c}`"))
-            for c in docs.columns
-            if c != "lines_removed"
-        ],
-        F.coalesce(removed, F.lit(0)).alias("lines_removed"),
+
+    def rest(line: Column, i: Column) -> Column:
+        """The sentences of a line that stay, and whether any goes. A line that no range touches is not split."""
+        touched = F.exists("__cut", lambda r: (_position(i, F.lit(0)) <= r["to"]) & (_position(i + 1, F.lit(0)) > r["from"]))
+        stay = F.filter(F.split(line, SENTENCE_END, -1), lambda part, j: ~F.exists("__cut", lambda r: _position(i, j).between(r["from"], r["to"])))
+        parts = F.when(touched, stay).otherwise(F.array(line))
+        return F.struct(parts.alias("parts"), (touched & (F.array_join(parts, "") != line) | (F.size(parts) == 0)).alias("cut"))
+
+    kept = F.when(F.col("__cut").isNotNull(), F.transform(F.split(F.col(text_col), "\n", -1), rest))
+    marked = joined.withColumn("__kept", kept)
+    text = F.array_join(F.transform(F.filter("__kept", lambda x: F.size(x["parts"]) > 0), lambda x: F.array_join(x["parts"], "")), "\n")
+    return marked.select(
+        *[(F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")) for c in docs.columns if c != "lines_removed"],
+        F.when(F.col("__kept").isNull(), 0).otherwise(F.size(F.filter("__kept", lambda x: x["cut"]))).alias("lines_removed"),
     )

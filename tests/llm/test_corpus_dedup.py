@@ -91,3 +91,16 @@ def test_repeated_passages_go_once(spark):
     assert found == {
         1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: ("a\nb\nz", 0), 4: ("r\nr\nr", 2), 5: (None, 0), 6: ("", 0), 7: ("", 4), None: ("a\nb\nc", 0),
     }
+
+
+def test_repeated_passage_inside_a_line_goes(spark):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)).capitalize() + "."
+    passage = " ".join(sentence(10) for _ in range(5))
+    before, after, other, end = sentence(30), sentence(30), sentence(12), sentence(9)
+    rows = [
+        (1, f"{other} {passage}"), (2, f"{before} {passage} {after}\nlast line"), (3, f"first line\n{passage}\n{end}"),
+        (4, f"{before} By J. R. R. Smith. Yes. No."), (5, f"{after} By J. R. R. Smith. Yes. No."),
+    ]
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"{before} {after}\nlast line", 1), 3: (f"first line\n{end}", 1), 4: (rows[3][1], 0), 5: (rows[4][1], 0)}

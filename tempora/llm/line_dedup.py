@@ -29,34 +29,21 @@ def _position(line: Column, sentence: Column) -> Column:
     return line.cast("long") * LINE + sentence
 
 
-def _windows(text: Column, lines: int) -> Column:
-    """Array of windows: first and last position, and 96 bits of hash of the sentences between."""
-    numbered = F.flatten(
-        F.transform(
-            F.split(text, "\n", -1),
-            lambda line, i: F.transform(F.split(line, SENTENCE_END, -1), lambda part, j: F.struct(_position(i, j).alias("i"), F.btrim(part, F.lit(BLANK)).alias("line"))),
-        )
-    )
-    solid = F.filter(numbered, lambda x: x.line != "")
-
-    def over(found: Column) -> Column:
-        starts = F.when(F.size(found) >= lines, F.sequence(F.lit(0), F.size(found) - lines)).otherwise(F.array().cast("array<int>"))
-        made = F.transform(
-            starts,
-            lambda k: F.struct(
-                F.get(found, k).i.alias("first"),
-                F.get(found, k + (lines - 1)).i.alias("last"),
-                F.xxhash64(*[F.get(found, k + j).line for j in range(lines)]).alias("h"),
-                F.hash(*[F.get(found, k + j).line for j in range(lines)]).alias("g"),
-                (
-                    reduce(and_, [F.floor(F.get(found, k + j).i / LINE) < F.floor(F.get(found, k + j + 1).i / LINE) for j in range(lines - 1)], F.lit(True))
-                    | (sum((F.length(F.get(found, k + j).line) for j in range(lines)), F.lit(0)) >= LEAST)
-                ).alias("counts"),
-            ),
-        )
-        return F.filter(made, lambda w: w.counts)
+def _sentences(text: Column) -> Column:
+    """Array of the sentences and short lines that are not blank, each with its position."""
+    split = lambda line, i: F.transform(F.split(line, SENTENCE_END, -1), lambda part, j: F.struct(_position(i, j).alias("i"), F.btrim(part, F.lit(BLANK)).alias("line")))
+    return F.filter(F.flatten(F.transform(F.split(text, "\n", -1), split)), lambda x: x.line != "")
 
-    return F.flatten(F.transform(F.array(solid), over))  # bound as a variable, the text is split once, not once a window
+
+def _windows(docs: DataFrame, lines: int) -> DataFrame:
+    """``id, first, last, h, g`` of each window of ``docs`` (``id, solid``): first and last position, and 96
+    bits of hash of the sentences between. Hashes are made after the windows are rows, in generated code."""
+    shifted = [F.slice("solid", F.lit(j + 1), F.greatest(F.size("solid") - (lines - 1), F.lit(0))).alias(f"s{j}") for j in range(lines)]
+    parts = [F.col(f"w.s{j}") for j in range(lines)]
+    apart = reduce(and_, [F.shiftright(a.i, 31) < F.shiftright(b.i, 31) for a, b in zip(parts, parts[1:], strict=False)], F.lit(True))
+    long = sum((F.length(x.line) for x in parts), F.lit(0)) >= LEAST
+    rows = docs.select("id", F.explode(F.arrays_zip(*shifted)).alias("w")).where(apart | long)
+    return rows.select("id", parts[0].i.alias("first"), parts[-1].i.alias("last"), F.xxhash64(*[x.line for x in parts]).alias("h"), F.hash(*[x.line for x in parts]).alias("g"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines: int = 3) -> DataFrame:
@@ -66,11 +53,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents share is one partial row per task. A later occurrence that overlaps the kept one in
     the same text only loses the sentences beyond it.
     """
-    windows = (
-        docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.explode(_windows(F.col(text_col), lines)).alias("w"))
-        .select("id", "w.first", "w.last", "w.h", "w.g")
-    )
+    solid = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), _sentences(F.col(text_col)).alias("solid"))
+    windows = _windows(solid, lines)
     kept = (
         windows.groupBy("h", "g")
         .agg(F.min(F.struct("id", "first", "last")).alias("kept"), F.count("*").alias("n"))

@@ -12,7 +12,8 @@ from tempora.llm.jobs import BYTE_BPE, tokenizer_file
 from tempora.session import output_dir
 from tempora.sources.tables import read_table
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: ``row_id`` is unique, given by the first stage; ``doc_id`` may be null or repeated.
+COLUMNS = ["row_id", "doc_id", "text", "lang", "source", "n_chars"]
 #: A prediction under this probability is no better than a guess among several languages.
 LEAST_SCORE = 0.5
 
@@ -23,27 +24,29 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of no recognisable language; fill in the language of the others."""
-    found = language_id.predict_language(docs, language_id.train(docs)).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(found.select("doc_id", "lang_pred"), "doc_id").select(*[F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(c) for c in COLUMNS])
+    model = language_id.train(docs)
+    found = language_id.predict_language(docs, model, whole_rows=True).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    docs = found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return docs.withColumn("row_id", F.monotonically_increasing_id()).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document holds; a document that consisted of them alone goes."""
-    cut = line_dedup.remove_repeated_passages(docs)
+    cut = line_dedup.remove_repeated_passages(docs, "row_id")
     return _with_length(cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 in 100 of its five-word shingles."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    kept = near_dedup.near_duplicates(docs, id_col="row_id").where("kept").select("row_id")
+    return docs.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of each piece of personal data."""
-    spans = pii.find_personal_data(docs).select("doc_id", F.concat("base", "added").alias("__spans")).where(F.size("__spans") > 0)
+    spans = pii.find_personal_data(docs, "row_id").select("row_id", F.concat("base", "added").alias("__spans")).where(F.size("__spans") > 0)
     text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(pii.redact(F.col("text"), F.col("__spans")))
-    return _with_length(docs.join(spans, "doc_id", "left").withColumn("text", text))
+    return _with_length(docs.join(spans, "row_id", "left").withColumn("text", text))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each writes Parquet that the next one reads.
 
-    Every run has its own folder below the session's output folder.
+    Every run has its own folder below the session's output folder. Rows with a null or repeated
+    ``doc_id`` are documents of their own in every stage.
     """
     folder = f"{output_dir(spark)}/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")

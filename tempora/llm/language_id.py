@@ -91,8 +91,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     return LanguageModel(languages, np.log((totals + 0.5) / (totals.sum(0) + 0.5 * BUCKETS)))
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, lang_pred, score`` of every row, from the whole text and nothing else.
+def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False) -> DataFrame:
+    """``id_col, lang_pred, score`` of every row, from the whole text and nothing else; with ``whole_rows``
+    also ``row``, a struct of all its columns.
 
     ``score`` is the posterior probability under equal priors; as every character is part of
     n-grams of each length, the evidence is divided by the number of lengths. A null text, a text
@@ -119,4 +120,4 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
         return {id_col: ids, "lang_pred": best, "score": scores}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, predict, f"`{id_col}` {kind}, lang_pred string, score double", id_col, text_col)
+    return map_texts(docs, predict, f"`{id_col}` {kind}, lang_pred string, score double", id_col, text_col, whole_rows=whole_rows)

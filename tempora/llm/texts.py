@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tempora.session import ship_package
 
@@ -21,12 +22,15 @@ def map_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     others: dict | None = None,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """One narrow pass over whole texts.
 
     ``function(ids, texts, *others)`` gets lists of equal length, texts as UTF-8 bytes (a null text
     is empty), and returns the columns of ``schema``. ``others`` names further columns to pass.
-    Only the named columns are read, so any other column of ``docs`` may have any name.
+    Only the named columns are read, so any other column of ``docs`` may have any name. With
+    ``whole_rows``, each result has its row of ``docs`` beside it, as a struct ``row``; the function must
+    then return one result for each text, in their order.
     """
     ship_package(docs.sparkSession)
     others = others or {}
@@ -37,13 +41,17 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                columns = [c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns]
-                made = function(*columns)
-                yield pa.RecordBatch.from_arrays([pa.array(made[n], arrow.field(n).type) for n in names], schema=arrow)
+                part = batch.slice(at, ROWS_AT_ONCE)
+                made = function(*[c.to_pylist() for c in part.columns[: part.num_columns - whole_rows]])
+                arrays = [pa.array(made[n], arrow.field(n).type) for n in names]
+                if whole_rows:
+                    yield pa.RecordBatch.from_arrays([*arrays, part["row"]], names=[*names, "row"])
+                else:
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    picked = docs.select(F.col(id_col).alias("id"), text.alias("text"), *[c.alias(n) for n, c in others.items()])
-    return picked.mapInArrow(run, schema)
+    picked = docs.select(F.col(id_col).alias("id"), text.alias("text"), *[c.alias(n) for n, c in others.items()], *[F.struct("*").alias("row")] * whole_rows)
+    return picked.mapInArrow(run, T.StructType([*fields, *[T.StructField("row", docs.schema)] * whole_rows]))
 
 
 def _arrow_type(kind) -> pa.DataType:

@@ -23,10 +23,16 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or of no recognisable language; fill in the language of the others."""
+    """Drop documents without letters or of no recognisable language; fill in the language of the others.
+
+    Languages are learned from the labelled documents. Where none is labelled, all with a letter stay.
+    """
     model = language_id.train(docs)
-    found = language_id.predict_language(docs, model, whole_rows=True).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    docs = found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    if model.languages:
+        found = language_id.predict_language(docs, model, whole_rows=True).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+        docs = found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    else:
+        docs = docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.withColumn("row_id", F.monotonically_increasing_id()).select(*COLUMNS)
 
 

@@ -30,3 +30,9 @@ def test_null_and_repeated_ids_pass_all_stages(spark, tmp_path):
     mark = " write to <EMAIL>"
     assert sorted(r["text"] for r in redacted) == sorted([words(1) + mark, words(2), words(3) + mark, words(4) + mark])
     assert sorted(r["doc_id"] or 0 for r in packed if r["piece"] == 0)[-2:] in ([7, 7], [7, 8]) and len(packed) == 4
+
+
+def test_documents_stay_where_no_language_is_labelled(spark, tmp_path):
+    rows = [(1, words(1), None, "s", 1), (2, words(2), None, "s", 1), (3, None, None, "s", 0), (4, "12 $ !", None, "s", 6)]
+    first, *_, packed = run_stages(spark, str(tmp_path), rows)
+    assert sorted(r["doc_id"] for r in first) == sorted(r["doc_id"] for r in packed) == [1, 2]

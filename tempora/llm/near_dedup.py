@@ -27,9 +27,9 @@ from tempora.llm.components import connected_components
 from tempora.llm.texts import map_texts
 from tempora.session import cut_lineage, ship_package
 
-#: A pair of similarity 0.85 shares no band key with probability (1 - 0.85 ** 6) ** 21, 1 in 20,000.
-BANDS, ROWS = 21, 6
-SAMPLES = BANDS * ROWS
+SAMPLES = 126
+#: Greatest probability with which a pair at the threshold shares no band key.
+MISSED = 1 / 20_000
 SKETCH_WORDS = 16
 #: Estimates this far below the threshold are hopeless: over four standard errors of the samples.
 SLACK = 0.15
@@ -86,6 +86,15 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and samples in each: the longest bands that miss at most ``MISSED`` of the pairs whose
+    similarity is ``percent`` in 100."""
+    for rows in range(SAMPLES, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (SAMPLES // rows) <= MISSED:
+            return SAMPLES // rows, rows
+    return SAMPLES, 1
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Bitmap in which each sample flips one bit, so equal samples of two documents cancel out."""
     bit = _mixed(samples.astype(np.uint64) * _SALTS) >> np.uint64(64 - 10)
@@ -100,15 +109,16 @@ def sketch_similarity(flipped: Column) -> Column:
     return 1 - differing / (2 * SAMPLES)
 
 
-def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+def signatures(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col: str) -> DataFrame:
     """``id, n_shingles, print_a, print_b, keys, sketch`` of each whole text."""
+    bands, width = banding(percent)
 
     def sign(ids, texts):
         rows = []
         for text in texts:
             found = shingle_set(text, shingle)
             samples = minhash(found)
-            keys = reduce(lambda h, row: _mixed(h) + row, samples.reshape(BANDS, ROWS).T.astype(np.uint64), np.arange(BANDS, dtype=np.uint64))
+            keys = reduce(lambda h, row: _mixed(h) + row, samples[: bands * width].reshape(bands, width).T.astype(np.uint64), np.arange(bands, dtype=np.uint64))
             prints = np.array([found.sum(dtype=np.uint64), _mixed(found + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64)
             rows.append((len(found), *prints.tolist(), _mixed(keys).view(np.int64), odd_sketch(samples)))
         return dict(zip(("id", "n_shingles", "print_a", "print_b", "keys", "sketch"), (ids, *zip(*rows, strict=True)), strict=True))
@@ -217,7 +227,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col
     is the one kept. Null and empty texts are linked with nothing. Rows that share an id are one
     document with several texts; rows with a null id are kept, without component.
     """
-    signed = cut_lineage(signatures(docs, shingle, id_col, text_col), "signatures")
+    signed = cut_lineage(signatures(docs, percent, shingle, id_col, text_col), "signatures")
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     prints = ["n_shingles", "print_a", "print_b"]
     classes = full.groupBy(*prints).agg(F.min("id").alias("first"))

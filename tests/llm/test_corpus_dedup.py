@@ -45,6 +45,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_bands_find_pairs_at_any_threshold():
+    assert near_dedup.banding(85) == (21, 6) and near_dedup.banding(80) == (25, 5)
+    for percent in range(10, 101):
+        bands, rows = near_dedup.banding(percent)
+        assert bands * rows <= near_dedup.SAMPLES and (1 - (percent / 100) ** rows) ** bands <= 1 / 20_000
+
+
 def test_near_copies_among_documents_that_share_half_their_text(spark):
     rng = random.Random(5)
     common, texts = [f"c{i}" for i in range(150)], []

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import exact_dedup, language_id, line_dedup, near_dedup, packing, pii, quality, secrets, sentencepiece_codec
+from tempora.llm import exact_dedup, language_id, line_dedup, near_dedup, packing, phrases, pii, quality, secrets, sentencepiece_codec
 from tempora.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -86,3 +86,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     middle = ((ends["low"] or 0) + (ends["high"] or 0)) // 2
     return exact_dedup.find_copies(docs, F.col("doc_id") > middle)
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of 2 to 5 words that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), least=100, longest=5, top=2_000)

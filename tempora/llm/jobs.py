@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import exact_dedup, language_id, line_dedup, near_dedup, packing, phrases, pii, quality, secrets, sentencepiece_codec
+from tempora.llm import exact_dedup, language_id, line_dedup, near_dedup, packing, phrases, pii, quality, secrets, sentencepiece_codec, warc
+from tempora.session import table_path
 from tempora.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -91,3 +93,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, of 2 to 5 words that occur 100 times or more."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"), least=100, longest=5, top=2_000)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and return what the archives then hold."""
+    path = table_path(spark, f"warc/{uuid.uuid4().hex}")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path, revisit_bytes=100)
+    found = warc.read_archives(spark, path, with_payload=False)
+    return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))

@@ -141,7 +141,7 @@ def trend_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate changepoints of each takings series' trend with the fitted slope changes."""
     from tempora.operators.trend_seasonal import changepoint_rows
 
-    return changepoint_rows(stored_trend_seasonal(spark, tables_dir, holidays=False), K)
+    return changepoint_rows(stored_trend_seasonal(spark, tables_dir), K)
 
 
 def model_tournament(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:

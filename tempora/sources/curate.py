@@ -23,17 +23,21 @@ def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "t") ->
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
 
 
+def keyed_takings(takings: DataFrame) -> DataFrame:
+    """Raw bookings with their department key; rows without a department are left out."""
+    # folded on the rows as they are read: a join on the few departments would shuffle all rows to a few tasks
+    return takings.filter(F.col("dept").isNotNull()).select(
+        "shop_id", fold_text(F.col("dept")).alias("dept_key"), "business_date", "recorded_at", "takings_id", "amount", "currency",
+    )
+
+
 def curate_takings(takings: DataFrame) -> DataFrame:
     """Daily series per shop and department from raw shop takings.
 
     The department key ignores Unicode composition, white space and case. Among rows of one
     shop, department and day the latest ``recorded_at`` wins, ties to the largest ``takings_id``.
     """
-    # folded on the rows as they are read: a join on the few departments would shuffle all rows to a few tasks
-    keyed = takings.filter(F.col("dept").isNotNull()).select(
-        "shop_id", fold_text(F.col("dept")).alias("dept_key"), "business_date", "recorded_at", "takings_id", "amount", "currency",
-    )
-    winners = keyed.groupBy("shop_id", "dept_key", "business_date").agg(
+    winners = keyed_takings(takings).groupBy("shop_id", "dept_key", "business_date").agg(
         F.max_by(
             F.struct("amount", "currency", "takings_id"),
             F.struct("recorded_at", "takings_id"),

@@ -101,6 +101,12 @@ def with_baseline_forecasts(rows: DataFrame, models: list[str], m: int, w: int)
     ).drop("_p")
 
 
+def chosen_yhat(m: int, w: int) -> F.Column:
+    """Forecast at ``step`` of the baseline that each row names in ``model``, from its state columns."""
+    by_model = [F.when(F.col("model") == name, baseline_yhat(name, m, w, F.col("step"))) for name in BASELINE_MODELS]
+    return F.coalesce(*by_model).cast("double")
+
+
 def last_state(known: DataFrame, keys: list[str], m: int, w: int, mase_period: int | None = None) -> DataFrame:
     """State at the last known row of each series (a forecaster fitted on the whole series)."""
     st = baseline_state(known, keys, m=m, w=w, mase_period=mase_period)

@@ -68,7 +68,7 @@ def holdout_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.select(*K, "model", "step", "ts", "y", "yhat", "e", "abs_e")
 
 
-def _holdout_report(known: DataFrame, keys: list[str], m: int, mase_period: int) -> tuple[DataFrame, DataFrame]:
+def holdout_report(known: DataFrame, keys: list[str], m: int, mase_period: int) -> tuple[DataFrame, DataFrame]:
     errors, _ = _holdout_errors(known, keys, m, mase_period)
     rep = accuracy_report(errors, [*keys, "model"])
     return errors.drop("mase_den"), rep
@@ -79,23 +79,23 @@ REPORT_COLS = ["n", "mse", "rmse", "mae", "mape", "smape", "r2", "rmse_pct", "ma
 
 def holdout_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full accuracy report of each baseline on each series' held-out 20 percent."""
-    _, rep = _holdout_report(known_takings(spark, tables_dir), K, 7, 7)
+    _, rep = holdout_report(known_takings(spark, tables_dir), K, 7, 7)
     return rep.select(*K, "model", *REPORT_COLS)
 
 
 def holdout_score_and_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, rep = _holdout_report(known_takings(spark, tables_dir), K, 7, 7)
+    _, rep = holdout_report(known_takings(spark, tables_dir), K, 7, 7)
     return rep.select(*K, "model", "score", "grade")
 
 
 def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, rep = _holdout_report(known_takings(spark, tables_dir), K, 7, 7)
+    _, rep = holdout_report(known_takings(spark, tables_dir), K, 7, 7)
     return leaderboard(rep, K).select(*K, "model", "rank", "rmse", "mae", "mape", "r2", "smape", "mase")
 
 
 def holdout_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out residuals of each series' lowest-RMSE baseline."""
-    errors, rep = _holdout_report(known_takings(spark, tables_dir), K, 7, 7)
+    errors, rep = holdout_report(known_takings(spark, tables_dir), K, 7, 7)
     winners = leaderboard(rep, K).filter(F.col("rank") == 1).select(*K, "model")
     return errors.join(winners, [*K, "model"], "left_semi").select(*K, "model", "step", "ts", "y", "yhat", "e")
 
@@ -122,7 +122,7 @@ def run_tournament(spark: SparkSession, known: DataFrame, keys: list[str], m: in
     """
     known = known.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        errors, rep = _holdout_report(known, keys, m, m)
+        errors, rep = holdout_report(known, keys, m, m)
         board = leaderboard(rep, keys).select(*keys, "model", *TOURNAMENT_COLS)
         stored = write_table(board, spark, f"{name}_leaderboard")
         winners = stored.filter(F.col("rank") == 1).select(*keys, "model")

@@ -7,7 +7,8 @@ harmonics), weekly (3) and daily (4) Fourier terms enter when the history allows
 holiday regressor enters when the history has holidays. The fit is the posterior mode: Laplace
 prior (scale 0.05) on the slope changes, Gaussian priors on the rest. It alternates a weighted
 ridge solve (the L1 term by iteratively reweighted least squares) with a closed-form noise
-update. Bounds are 80 percent quantiles of sampled futures: new changepoints at the history's
+update. With multiplicative seasonality the seasonal and holiday terms are shares of the trend,
+``trend (1 + seasonal)``; the same solve then runs on the model linearised around the last round. Bounds are 80 percent quantiles of sampled futures: new changepoints at the history's
 rate with Laplace slope changes of the fitted mean size, plus Gaussian noise.
 """
 
@@ -54,19 +55,27 @@ class TrendSeasonalFit:
     seasons: dict = field(default_factory=dict)
     holiday_beta: float | None = None
     sigma: float = 0.0
+    multiplicative: bool = False
 
     def components(self, days: np.ndarray, holiday: np.ndarray) -> dict:
         t = (days - self.t0) / self.t_span
         trend = self.m + self.k * t + (np.maximum(t[:, None] - self.cp_t[None, :], 0.0) @ self.deltas if len(self.deltas) else 0.0)
         out = {"trend": trend}
+        level = trend if self.multiplicative else 1.0
         for name, period, order, _, _ in SEASONALITIES:
             beta = self.seasons.get(name)
-            out[name] = fourier(days, period, order) @ beta if beta is not None else None
-        out["holidays"] = self.holiday_beta * holiday if self.holiday_beta is not None else None
+            out[name] = level * (fourier(days, period, order) @ beta) if beta is not None else None
+        out["holidays"] = level * self.holiday_beta * holiday if self.holiday_beta is not None else None
         return out
 
 
-def fit(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, iters: int = 60) -> TrendSeasonalFit:
+def _linearised(x: np.ndarray, ys: np.ndarray, beta: np.ndarray, n_trend: int) -> tuple[np.ndarray, np.ndarray]:
+    """Design and target of ``trend (1 + seasonal)`` around ``beta``; the first ``n_trend`` columns are the trend's."""
+    trend, season = x[:, :n_trend] @ beta[:n_trend], x[:, n_trend:] @ beta[n_trend:]
+    return np.hstack([x[:, :n_trend] * (1 + season)[:, None], x[:, n_trend:] * trend[:, None]]), ys + trend * season
+
+
+def fit(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, iters: int = 60, multiplicative: bool = False) -> TrendSeasonalFit:
     """Posterior-mode fit; ``days`` is time in days (float), ``holiday`` a 0/1 indicator."""
     n = len(y)
     order = np.argsort(days, kind="stable")
@@ -96,14 +105,22 @@ def fit(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, iters: int = 60) -
                      + ([1 / HOLIDAY_PRIOR ** 2] if use_holidays else []))
     is_cp = np.zeros(x.shape[1], dtype=bool)
     is_cp[2:2 + n_cp] = True
-    beta = np.linalg.lstsq(x, ys, rcond=None)[0] if n > x.shape[1] else np.zeros(x.shape[1])
+    n_trend, plain, target = 2 + n_cp, x, ys
+    if multiplicative:  # start from a straight line without seasons
+        beta = np.zeros(x.shape[1])
+        beta[:2] = np.linalg.lstsq(x[:, :2], ys, rcond=None)[0]
+    else:
+        beta = np.linalg.lstsq(x, ys, rcond=None)[0] if n > x.shape[1] else np.zeros(x.shape[1])
     sigma2 = max(float(np.var(ys - x @ beta)), 1e-6)
     xtx, xty = x.T @ x, x.T @ ys
     for _ in range(iters):
+        if multiplicative:
+            x, target = _linearised(plain, ys, beta, n_trend)
+            xtx, xty = x.T @ x, x.T @ target
         pen = ridge.copy()
         pen[is_cp] = 1.0 / (CHANGEPOINT_PRIOR * np.maximum(np.abs(beta[is_cp]), 1e-6))
         new = np.linalg.solve(xtx / sigma2 + np.diag(pen), xty / sigma2)
-        rss = float(np.sum((ys - x @ new) ** 2))
+        rss = float(np.sum((target - x @ new) ** 2))
         # noise update: minimise rss / (2 s^2) + n log s + s^2 / (2 prior^2)
         a = 1.0 / NOISE_PRIOR ** 2
         sigma2 = max((-n + math.sqrt(n * n + 4 * a * rss)) / (2 * a), 1e-12)
@@ -112,7 +129,7 @@ def fit(days: np.ndarray, y: np.ndarray, holiday: np.ndarray, iters: int = 60) -
         if done:
             break
     deltas = np.where(np.abs(beta[is_cp]) < 1e-7, 0.0, beta[is_cp])
-    fitted = TrendSeasonalFit(y_scale, t0, span, float(beta[1]), float(beta[0]), cp_t, deltas, sigma=math.sqrt(sigma2))
+    fitted = TrendSeasonalFit(y_scale, t0, span, float(beta[1]), float(beta[0]), cp_t, deltas, sigma=math.sqrt(sigma2), multiplicative=multiplicative)
     pos = 2 + n_cp
     for name, width in names:
         fitted.seasons[name] = beta[pos:pos + width]

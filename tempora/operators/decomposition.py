@@ -9,9 +9,13 @@ aggregate joined back, which adaptive execution broadcasts when its measured siz
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tempora.session import cut_lineage
+
 
 def centred_trend(known: DataFrame, keys: list[str], m: int) -> DataFrame:
     """Adds ``n`` and ``trend`` (NULL where the centred window does not fit)."""
@@ -91,22 +95,29 @@ CANDIDATE_PERIODS = [7, 12, 24, 30, 365]
 
 
 def period_scores(known: DataFrame, keys: list[str], candidates=CANDIDATE_PERIODS) -> DataFrame:
-    """``keys..., period, score, cand_idx`` for every candidate with m < n/3 (no extrapolation)."""
+    """``keys..., period, score, cand_idx`` for every candidate with m < n/3 (no extrapolation).
+
+    The series is read once for all candidates: the trend of any period is a difference of two running sums, and
+    the score is one less the share of the detrended variance that lies within the phases.
+    """
+    order = Window.partitionBy(*keys).orderBy("pos")
     part = Window.partitionBy(*keys)
-    base = known.withColumn("_n", F.count(F.lit(1)).over(part))
-    scored = []
+    # running sums of what differs from the mean stay small
+    s = known.select(*keys, "pos", (F.col("y") - F.avg("y").over(part)).alias("y"), F.count("*").over(part).alias("n"))
+    s = s.withColumn("so_far", F.sum("y").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    tried = []
     for idx, m in enumerate(candidates):
-        tried = base.filter(F.col("_n") * 1.0 / 3 > m).drop("_n")
-        comp = decompose(tried, keys, m, extrapolate=False)
-        agg = comp.groupBy(*keys).agg(
-            F.var_pop("resid").alias("_vr"), F.var_pop(F.col("seasonal") + F.col("resid")).alias("_vsr")
-        )
-        scored.append(agg.select(*keys, F.lit(m).alias("period"), (1 - F.col("_vr") / F.col("_vsr")).alias("score"),
-                                 F.lit(idx).alias("cand_idx")))
-    out = scored[0]
-    for df in scored[1:]:
-        out = out.unionByName(df)
-    return out
+        h = m // 2
+        total = F.lead("so_far", h).over(order) - F.coalesce(F.lag("so_far", h + 1).over(order), F.lit(0.0))
+        if m % 2 == 0:
+            total = total - 0.5 * (F.lag("y", h).over(order) + F.lead("y", h).over(order))
+        fits = (F.col("n") / 3 > m) & (F.col("pos") >= h) & (F.col("pos") <= F.col("n") - 1 - h)
+        tried.append(F.struct(F.lit(idx).alias("cand_idx"), F.lit(m).alias("period"), F.pmod("pos", F.lit(m)).alias("phase"), F.when(fits, F.col("y") - total / m).alias("rest")))
+    rests = s.select(*keys, F.array(*tried).alias("tried")).select(*keys, F.inline("tried")).where("rest IS NOT NULL")
+    phases = rests.groupBy(*keys, "cand_idx", "period", "phase").agg(F.count("*").alias("_n"), F.avg("rest").alias("_mean"), F.var_pop("rest").alias("_var"))
+    sums = phases.groupBy(*keys, "cand_idx", "period").agg(*[F.sum(F.expr(x)).alias(name) for name, x in (("_rows", "_n"), ("_within", "_n * _var"), ("_first", "_n * _mean"), ("_second", "_n * _mean * _mean"))])
+    whole = F.col("_within") + F.col("_second") - F.col("_first") * F.col("_first") / F.col("_rows")
+    return sums.select(*keys, "period", F.when(whole > 0, 1 - F.col("_within") / whole).alias("score"), "cand_idx")
 
 
 def detect_period(known: DataFrame, keys: list[str], candidates=CANDIDATE_PERIODS) -> DataFrame:
@@ -136,18 +147,13 @@ def seasonality_survey(known: DataFrame, keys: list[str], candidates=CANDIDATE_P
     best = detect_period(known, keys, candidates).filter(F.col("rank") == 1).select(
         *keys, F.col("period").alias("best_period"), "score"
     )
-    periods = sorted(set(candidates) | {7})
+    chosen = cut_lineage(best.withColumn("_m", F.coalesce(F.col("best_period"), F.lit(7))), "best_periods")
+    placed = cut_lineage(known.join(chosen.select(*keys, "_m"), keys), "series_by_period")
     per = []
-    for m in periods:
-        comp = decompose(known, keys, m)
-        st = component_strength(comp, keys)
-        mt = model_type(known, keys, m).select(*keys, "model_type")
-        per.append(st.join(mt, keys, "full").withColumn("_m", F.lit(m)))
-    allm = per[0]
-    for df in per[1:]:
-        allm = allm.unionByName(df)
-    chosen = best.withColumn("_m", F.coalesce(F.col("best_period"), F.lit(7)))
-    out = chosen.join(allm, [*keys, "_m"], "left")
+    for m in sorted(set(candidates) | {7}):  # each series is decomposed at its own period only
+        own = placed.filter(F.col("_m") == m).drop("_m")
+        per.append(component_strength(decompose(own, keys, m), keys).join(model_type(own, keys, m).select(*keys, "model_type"), keys, "full"))
+    out = chosen.join(reduce(DataFrame.unionByName, per), keys, "left")
     return out.select(
         *keys, "best_period", "score", "seasonal_strength", "trend_strength",
         F.coalesce(F.col("model_type"), F.lit("additive")).alias("model_type"),

@@ -37,11 +37,14 @@ def _days(ts: pd.Series) -> np.ndarray:
     return ts.to_numpy(dtype="datetime64[us]").astype("int64") / ts_model.DAY_US
 
 
-def fit_predict(rows: DataFrame, keys: list[str], samples: int = 1000, seed: int = 42) -> DataFrame:
+def fit_predict(rows: DataFrame, keys: list[str], samples: int = 1000, seed: int = 42,
+                multiplicative: F.Column | None = None) -> DataFrame:
     """``rows``: ``keys..., ts, y, is_holiday, is_future`` (history rows have a known y, future rows
-    a NULL y). Returns one model row per series with at least two known values."""
+    a NULL y). Returns one model row per series with at least two known values. ``multiplicative`` says, the
+    same for all rows of a series, whether its seasonality is a share of the trend."""
     ship_package(rows.sparkSession)
-    base = rows.select(*keys, "ts", "y", F.col("is_holiday").cast("double").alias("hol"), "is_future")
+    base = rows.select(*keys, "ts", "y", F.col("is_holiday").cast("double").alias("hol"), "is_future",
+                       (F.lit(False) if multiplicative is None else multiplicative).alias("mult"))
     schema = StructType([*rows.select(*keys).schema.fields, *MODEL_FIELDS])
     names = schema.fieldNames()
 
@@ -54,7 +57,8 @@ def fit_predict(rows: DataFrame, keys: list[str], samples: int = 1000, seed: int
         if len(hist) < 2:
             row["status"] = "too_short"
             return pd.DataFrame([row])[names]
-        model = ts_model.fit(_days(hist["ts"]), hist["y"].to_numpy(dtype=float), hist["hol"].fillna(0).to_numpy())
+        model = ts_model.fit(_days(hist["ts"]), hist["y"].to_numpy(dtype=float), hist["hol"].fillna(0).to_numpy(),
+                             multiplicative=bool(pdf["mult"].iloc[0]))
         out_rows = pdf[pdf["is_future"] | pdf["y"].notna()]
         key_seed = zlib.crc32(repr([row[k] for k in keys]).encode()) ^ seed
         pred = ts_model.predict(model, _days(out_rows["ts"]), out_rows["hol"].fillna(0).to_numpy(), samples, seed=key_seed)

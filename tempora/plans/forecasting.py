@@ -6,10 +6,14 @@ jobs that publish a table write it under the session's output folder (see ``temp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempora.operators import feature_model
 from tempora.operators.baselines import BASELINE_MODELS, forecast_baselines
 from tempora.operators.evaluation import (
     accuracy_report,
@@ -19,7 +23,8 @@ from tempora.operators.evaluation import (
 )
 from tempora.plans.backtest import Folds, backtest, backtest_errors, backtest_summary
 from tempora.plans.inputs import TAKINGS_SERIES_SQL, known_meters, known_takings
-from tempora.session import write_table
+from tempora.plans.preparation import meter_feature_table
+from tempora.session import cut_lineage, table_path, write_table
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 
 K = TAKINGS_KEYS
@@ -156,6 +161,22 @@ def future_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, spark, "future_forecast")
 
 
+def feature_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next readings of every meter in its last 20 percent, from one model over all meters' features; the model is stored.
+
+    Without any training pair, the last value is repeated.
+    """
+    pairs = cut_lineage(feature_model.training_pairs(meter_feature_table(spark, tables_dir), METER_KEYS), "feature_pairs")
+    tests = pairs.where("NOT training")
+    if pairs.where("training").isEmpty():
+        predicted = tests.withColumn("yhat", F.col("y"))
+    else:
+        path = table_path(spark, f"feature_model/{uuid.uuid4().hex}")
+        feature_model.fit(pairs, METER_KEYS).write().save(path)
+        predicted = feature_model.predict(PipelineModel.load(path), tests)
+    return predicted.select("meter_id", (F.col("t") + 1).alias("t"), F.col("target_ts").alias("ts"), F.col("target").alias("y"), "yhat")
+
+
 def _bt(kind: str, **kw):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return backtest(known_takings(spark, tables_dir), K, Folds(kind, **kw), m=7, w=7, mase_period=7)

@@ -144,6 +144,43 @@ def trend_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changepoint_rows(stored_trend_seasonal(spark, tables_dir), K)
 
 
+def compare_seasonality_modes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., mode, rmse_additive, rmse_multiplicative, n_train, n_test`` of every series.
+
+    ``rows`` is ``keys..., ts, y, is_holiday`` with known values. Both modes are fitted on the first 80 percent and
+    forecast the rest; each series and mode is a task of its own. Ties are additive. Series with fewer than
+    3 values are left out.
+    """
+    from tempora.operators.trend_seasonal import fit_predict, forecast_rows
+
+    place, part = Window.partitionBy(*keys).orderBy("ts"), Window.partitionBy(*keys)
+    split = F.row_number().over(place) > F.floor(F.count("*").over(part) * 0.8)
+    held = cut_lineage(rows.withColumn("is_future", split).withColumn("n", F.count("*").over(part)).where("n >= 3").drop("n"), "mode_rows")
+    both = held.withColumn("mode", F.explode(F.array(F.lit("additive"), F.lit("multiplicative"))))
+    history = both.withColumn("y", F.when(~F.col("is_future"), F.col("y")))
+    fits = cut_lineage(fit_predict(history, [*keys, "mode"], samples=1, multiplicative=F.col("mode") == "multiplicative"), "mode_fits")
+    errors = forecast_rows(fits, [*keys, "mode"], include_history=False).join(held.where("is_future").select(*keys, "ts", "y"), [*keys, "ts"])
+    rmse = lambda mode: F.sqrt(F.avg(F.when(F.col("mode") == mode, (F.col("y") - F.col("yhat")) ** 2))).alias(f"rmse_{mode}")
+    scores = errors.groupBy(*keys).agg(rmse("additive"), rmse("multiplicative"), F.count_if(F.col("mode") == "additive").alias("n_test"))
+    trained = fits.where("mode = 'additive'").select(*keys, F.col("n").alias("n_train"))
+    better = F.when(F.col("rmse_multiplicative") < F.col("rmse_additive"), "multiplicative").otherwise("additive")
+    return scores.join(trained, keys).select(*keys, better.alias("mode"), "rmse_additive", "rmse_multiplicative", "n_train", "n_test")
+
+
+def seasonality_mode_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive or multiplicative seasonality for every takings series, by its held-out days.
+
+    The model of the better mode is fitted again on the whole series with 30 days ahead, and stored.
+    """
+    from tempora.operators.trend_seasonal import fit_predict
+
+    rows = cut_lineage(_trend_seasonal_input(spark, tables_dir), "trend_rows")
+    choice = write_table(compare_seasonality_modes(rows.where("NOT is_future").drop("is_future"), K), spark, "seasonality_modes")
+    chosen = rows.join(choice.select(*K, "mode"), K)
+    write_table(fit_predict(chosen, K, multiplicative=F.col("mode") == "multiplicative"), spark, "trend_seasonal_models_by_mode")
+    return choice
+
+
 def model_tournament(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:
     """Hold out the last 20 percent of each takings series and rank baselines, ARIMA, seasonal
     ARIMA (1,1,1)(1,1,1,7) and the trend-plus-seasonality model on it by RMSE.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tempora.operators import arima_models as am
 from tempora.operators import diagnostics as diag
+from tempora.operators import unit_root
 from tempora.plans.analysis import additive_components
 from tempora.plans.inputs import known_takings
 from tempora.session import cut_lineage, store_path, write_table
@@ -26,7 +27,7 @@ def _tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller test of every takings series."""
-    return _tests(spark, tables_dir).select(*K, *ADF_COLS)
+    return unit_root.adf_test(known_takings(spark, tables_dir), K).select(*K, *ADF_COLS)
 
 
 def suggest_arima_order(spark: SparkSession, tables_dir: str) -> DataFrame:

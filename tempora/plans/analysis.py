@@ -9,7 +9,7 @@ from tempora.operators import decomposition as dec
 from tempora.operators import diagnostics as diag
 from tempora.operators import profiling as prof
 from tempora.plans.inputs import METER_SERIES_SQL, TAKINGS_SERIES_SQL, known_meters, known_takings, meter_series, takings
-from tempora.session import cut_lineage, write_table
+from tempora.session import cut_lineage, latest_run, store_path, write_run
 from tempora.sources.curate import METER_KEYS, TAKINGS_KEYS
 from tempora.sources.tables import read_table
 
@@ -122,9 +122,11 @@ def takings_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.qq_points(_resid(spark, tables_dir), TK, "resid")
 
 
-def takings_component_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the additive decomposition of every takings series and reload it."""
-    return write_table(additive_components(spark, tables_dir), spark, "takings_components")
+def takings_component_store(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store the additive decomposition of every takings series at ``path`` in place of what it held, and reload it."""
+    path = path or store_path(spark, tables_dir, "takings_components")
+    write_run(additive_components(spark, tables_dir), path)
+    return latest_run(spark, path)
 
 
 def sales_decompose_multiplicative(spark: SparkSession, tables_dir: str, m: int = 7) -> DataFrame:

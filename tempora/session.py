@@ -14,6 +14,7 @@ import os
 import shutil
 import uuid
 import zlib
+from datetime import UTC, datetime
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -54,20 +55,37 @@ def store_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return table_path(spark, f"stores/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}/{name}")
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
-    """Write one run of the named table and return it read back, which also cuts the lineage.
-
-    Every run has its own folder below the table's, so a result that is still held stays readable.
+def write_run(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as the newest content of the table at ``path`` and return it read back, which also cuts the lineage.
 
-    A job that fails half-way leaves no partial table behind for readers: Spark's commit
-    protocol only publishes the files of tasks that finished.
+    Every run has its own folder ``run=<time>_<id>`` below the path, so a result that is still held stays
+    readable. Spark publishes a run's files only when all its tasks are done, so a broken job leaves
+    nothing for readers. Folders of older runs may be deleted when nothing reads them any more.
     """
-    path = f"{table_path(spark, name)}/{uuid.uuid4().hex}"
+    run = f"{path.rstrip('/')}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    writer.parquet(run)
+    return df.sparkSession.read.parquet(run)
+
+
+def latest_run(spark: SparkSession, path: str) -> DataFrame:
+    """The newest content that ``write_run`` gave the table at ``path``."""
+    from pyspark.sql import functions as F
+
+    newest = spark.read.parquet(path).agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/run={newest}") if newest else spark.read.parquet(path).drop("run")
+
+
+def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
+    """Write one run of the named table below the session's output folder; see ``write_run``."""
+    return write_run(df, table_path(spark, name), partition_by)
+
+
+def read_table_run(spark: SparkSession, name: str) -> DataFrame:
+    """The newest run of a table that a job stored under ``name``, for instance ``future_forecast``."""
+    return latest_run(spark, table_path(spark, name))
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:

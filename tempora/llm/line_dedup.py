@@ -14,11 +14,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.session import cut_lineage
+
 BLANK = " \t\r\x0b\x0c"
 
 
-#: Between sentences of a line. Initials and abbreviations with inner stops end none.
-SENTENCE_END = r"(?<=[^\s.][^\s.][.!?] )(?=\S)|(?<=[^\s.][.!?][\"')\]»”’] )(?=\S)|(?<=[。！？])(?=\S)"
+#: Between sentences of a line. Initials and abbreviations with inner stops end none. The first condition looks
+#: at one character only, so that most places in a text are passed over at once.
+SENTENCE_END = r"(?<=[ 。！？])(?=\S)(?:(?<=[。！？])|(?<=[.!?] )(?<=[^\s.][^\s.][.!?] )|(?<=[\"')\]»”’] )(?<=[^\s.][.!?][\"')\]»”’] ))"
 #: Positions number the sentences of a text: line number times this, plus number in the line.
 LINE = 1 << 31
 #: Characters that a window inside fewer lines than it has sentences must hold, so that no name or phrase goes.
@@ -54,7 +57,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the same text only loses the sentences beyond it.
     """
     solid = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), _sentences(F.col(text_col)).alias("solid"))
-    windows = _windows(solid, lines)
+    windows = cut_lineage(_windows(solid, lines), "passage_windows")  # read twice, split once
     kept = (
         windows.groupBy("h", "g")
         .agg(F.min(F.struct("id", "first", "last")).alias("kept"), F.count("*").alias("n"))

@@ -6,7 +6,7 @@
 2. Documents that share a band key are candidates. Instead of all pairs of a bucket, each member meets
    the bucket's hub, the member that shares most band keys with others. The population count of the
    exclusive or of two sketches estimates their similarity; all but hopeless pairs are confirmed on the
-   full sets. Members foreign to their hub are split by further bands and get hubs of their own.
+   full sets. Members foreign to their hub are parted by a few shorter keys and get hubs of their own.
 3. Members that their hub does not resemble meet the other members around that hub, in blocks.
 4. Components of the confirmed links give the groups.
 """
@@ -35,8 +35,10 @@ SKETCH_WORDS = 16
 SLACK = 0.15
 #: Members of a hub's surroundings that meet the unresolved ones in one task.
 BLOCK = 2_000
-#: Foreign members of buckets that are split by further bands in one task.
-ROWS_A_TASK = 10_000
+#: Keys by which members foreign to their hub are parted, and the greatest probability that a pair at the threshold
+#: shares none of them.
+SPLITS = 10
+SPLITS_MISSED = 1 / 1_000
 #: Word hashes remembered by each Python worker.
 REMEMBERED = 300_000
 
@@ -95,6 +97,17 @@ def banding(percent: int) -> tuple[int, int]:
     return SAMPLES, 1
 
 
+def split_width(percent: int) -> int:
+    """Samples in each of the ``SPLITS`` keys: as many as miss at most ``SPLITS_MISSED`` of the pairs at ``percent``."""
+    return max([w for w in range(1, SAMPLES // SPLITS + 1) if (1 - (percent / 100) ** w) ** SPLITS <= SPLITS_MISSED], default=1)
+
+
+def _keys_of(samples: np.ndarray, count: int, width: int) -> np.ndarray:
+    """``count`` hashes of ``width`` consecutive samples each."""
+    rows = samples[: count * width].reshape(count, width).T.astype(np.uint64)
+    return _mixed(reduce(lambda h, row: _mixed(h) + row, rows, np.arange(count, dtype=np.uint64))).view(np.int64)
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Bitmap in which each sample flips one bit, so equal samples of two documents cancel out."""
     bit = _mixed(samples.astype(np.uint64) * _SALTS) >> np.uint64(64 - 10)
@@ -110,7 +123,7 @@ def sketch_similarity(flipped: Column) -> Column:
 
 
 def signatures(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n_shingles, print_a, print_b, keys, sketch`` of each whole text."""
+    """``id, n_shingles, print_a, print_b, keys, splits, sketch`` of each whole text."""
     bands, width = banding(percent)
 
     def sign(ids, texts):
@@ -118,13 +131,12 @@ def signatures(docs: DataFrame, percent: int, shingle: int, id_col: str, text_co
         for text in texts:
             found = shingle_set(text, shingle)
             samples = minhash(found)
-            keys = reduce(lambda h, row: _mixed(h) + row, samples[: bands * width].reshape(bands, width).T.astype(np.uint64), np.arange(bands, dtype=np.uint64))
             prints = np.array([found.sum(dtype=np.uint64), _mixed(found + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64)
-            rows.append((len(found), *prints.tolist(), _mixed(keys).view(np.int64), odd_sketch(samples)))
-        return dict(zip(("id", "n_shingles", "print_a", "print_b", "keys", "sketch"), (ids, *zip(*rows, strict=True)), strict=True))
+            rows.append((len(found), *prints.tolist(), _keys_of(samples, bands, width), _keys_of(samples, SPLITS, split_width(percent)), odd_sketch(samples)))
+        return dict(zip(("id", "n_shingles", "print_a", "print_b", "keys", "splits", "sketch"), (ids, *zip(*rows, strict=True)), strict=True))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, sign, f"id {kind}, n_shingles long, print_a long, print_b long, keys array<long>, sketch array<long>", id_col, text_col)
+    return map_texts(docs, sign, f"id {kind}, n_shingles long, print_a long, print_b long, keys array<long>, splits array<long>, sketch array<long>", id_col, text_col)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -145,27 +157,28 @@ def _with_hubs(members: DataFrame) -> DataFrame:
 def _candidates(signed: DataFrame, least: float) -> DataFrame:
     """``hub, id``: each document with the hubs of its buckets whose sketches promise ``least`` similarity.
 
-    What resembles the hub cannot resemble a member that is foreign to it. The foreign members of a
-    bucket are therefore split by a further band, and the parts get hubs of their own, until no part
-    has two members. Bands are added in ascending order, so no combination comes twice.
+    What resembles the hub cannot resemble a member that is foreign to it. The members foreign to a hub are
+    therefore parted by the ``SPLITS`` keys, once for each hub however many bands they shared with it, and
+    the parts get hubs of their own, until no part has two members. Further keys are taken in ascending
+    order, so no combination comes twice.
     """
     flipped = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
     members, found = signed.select("id", F.posexplode("keys").alias("band", "key")), []
     while True:
+        first = not found
         pairs = _with_hubs(members).groupBy("hub", "id").agg(F.collect_list(F.struct("key", "band")).alias("places"))
         hub_sketches = signed.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-        judged = pairs.join(signed.select("id", "sketch", "keys"), "id").join(hub_sketches, "hub").withColumn("likely", sketch_similarity(flipped) >= least)
-        judged = cut_lineage(judged.select("hub", "id", "likely", *[F.when(~F.col("likely"), F.col(c)).alias(c) for c in ("places", "keys", "sketch")]), "screened")
+        judged = pairs.join(signed.select("id", "sketch", "splits"), "id").join(hub_sketches, "hub").withColumn("likely", sketch_similarity(flipped) >= least)
+        places = F.array(F.struct(F.xxhash64("hub").alias("key"), F.lit(-1).alias("band"))) if first else F.col("places")
+        judged = cut_lineage(judged.withColumn("places", places).select("hub", "id", "likely", *[F.when(~F.col("likely"), F.col(c)).alias(c) for c in ("places", "splits", "sketch")]), "screened")
         found.append(judged.where("likely").select("hub", "id"))
         foreign = judged.where("NOT likely")
-        n = foreign.count()
-        if n == 0:
+        if foreign.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        foreign = foreign.coalesce(n // ROWS_A_TASK + 1)
-        signed = foreign.select("id", "sketch", "keys").dropDuplicates(["id"])
-        placed = foreign.select("id", "keys", F.inline("places").alias("within", "after"))
-        further = placed.select("id", "within", "after", F.posexplode("keys").alias("band", "next"))
-        members = further.where("band > after").select("id", "band", F.xxhash64("within", "next").alias("key"))
+        signed = foreign.select("id", "sketch", "splits").dropDuplicates(["id"])
+        placed = foreign.select("id", "splits", F.inline("places").alias("within", "after"))
+        further = placed.select("id", "within", "after", F.posexplode("splits").alias("band", "next"))
+        members = further.where("band > after").select("id", "band", F.xxhash64("within", "band", "next").alias("key"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -233,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col
     classes = full.groupBy(*prints).agg(F.min("id").alias("first"))
     alone = full.join(classes.select(F.col("first").alias("id"), *prints), ["id", *prints], "left_semi")
 
-    near = cut_lineage(_candidates(alone.select("id", "keys", "sketch"), percent / 100 - SLACK), "candidates")
+    near = cut_lineage(_candidates(alone.select("id", "keys", "splits", "sketch"), percent / 100 - SLACK), "candidates")
     wanted = near.select("id").union(near.select("hub")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
     sets = cut_lineage(map_texts(texts, lambda ids, texts: {"id": ids, "shingles": [shingle_set(t, shingle).tobytes() for t in texts]}, f"id {signed.schema['id'].dataType.simpleString()}, shingles binary", "id", "text"), "shingle_sets")

@@ -38,11 +38,18 @@ def map_texts(
     names = [f.name for f in fields]
     arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in fields])
 
+    def columns(part: pa.RecordBatch) -> list[list]:
+        if not whole_rows:
+            return [c.to_pylist() for c in part.columns]
+        row = part["row"]  # the text is in it and not sent a second time
+        texts = [t or b"" for t in row.field(text_col).cast(pa.binary()).to_pylist()]
+        return [row.field(id_col).to_pylist(), texts, *[part[n].to_pylist() for n in others]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                made = function(*[c.to_pylist() for c in part.columns[: part.num_columns - whole_rows]])
+                made = function(*columns(part))
                 arrays = [pa.array(made[n], arrow.field(n).type) for n in names]
                 if whole_rows:
                     yield pa.RecordBatch.from_arrays([*arrays, part["row"]], names=[*names, "row"])
@@ -50,7 +57,8 @@ def map_texts(
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    picked = docs.select(F.col(id_col).alias("id"), text.alias("text"), *[c.alias(n) for n, c in others.items()], *[F.struct("*").alias("row")] * whole_rows)
+    own = [F.struct("*").alias("row")] if whole_rows else [F.col(id_col).alias("id"), text.alias("text")]
+    picked = docs.select(*own, *[c.alias(n) for n, c in others.items()])
     return picked.mapInArrow(run, T.StructType([*fields, *[T.StructField("row", docs.schema)] * whole_rows]))
 
 

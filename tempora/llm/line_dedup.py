@@ -94,16 +94,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     joined = docs.drop("lines_removed").join(cut, F.col(id_col) == F.col("__cut_id"), "left")
 
     def rest(line: Column, i: Column) -> Column:
-        """The sentences of a line that stay, and whether any goes. A line that no range touches is not split."""
+        """The sentences of a line that stay. A line that no range touches is not split."""
         touched = F.exists("__cut", lambda r: (_position(i, F.lit(0)) <= r["to"]) & (_position(i + 1, F.lit(0)) > r["from"]))
         stay = F.filter(F.split(line, SENTENCE_END, -1), lambda part, j: ~F.exists("__cut", lambda r: _position(i, j).between(r["from"], r["to"])))
-        parts = F.when(touched, stay).otherwise(F.array(line))
-        return F.struct(parts.alias("parts"), (touched & (F.array_join(parts, "") != line) | (F.size(parts) == 0)).alias("cut"))
+        return F.when(touched, stay).otherwise(F.array(line))
 
-    kept = F.when(F.col("__cut").isNotNull(), F.transform(F.split(F.col(text_col), "\n", -1), rest))
-    marked = joined.withColumn("__kept", kept)
-    text = F.array_join(F.transform(F.filter("__kept", lambda x: F.size(x["parts"]) > 0), lambda x: F.array_join(x["parts"], "")), "\n")
+    lines_of = F.split(F.col(text_col), "\n", -1)
+    marked = joined.withColumn("__kept", F.when(F.col("__cut").isNotNull(), F.transform(lines_of, rest)))
+    text = F.array_join(F.transform(F.filter("__kept", lambda parts: F.size(parts) > 0), lambda parts: F.array_join(parts, "")), "\n")
+    changed = F.zip_with(lines_of, "__kept", lambda line, parts: (F.size(parts) == 0) | (F.array_join(parts, "") != line))
     return marked.select(
         *[(F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")) for c in docs.columns if c != "lines_removed"],
-        F.when(F.col("__kept").isNull(), 0).otherwise(F.size(F.filter("__kept", lambda x: x["cut"]))).alias("lines_removed"),
+        F.when(F.col("__kept").isNull(), 0).otherwise(F.size(F.filter(changed, lambda cut: cut))).alias("lines_removed"),
     )

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.llm.components import connected_components
@@ -177,8 +177,10 @@ def _candidates(signed: DataFrame, least: float) -> DataFrame:
             return reduce(DataFrame.union, found).distinct()
         signed = foreign.select("id", "sketch", "splits").dropDuplicates(["id"])
         placed = foreign.select("id", "splits", F.inline("places").alias("within", "after"))
-        further = placed.select("id", "within", "after", F.posexplode("splits").alias("band", "next"))
-        members = further.where("band > after").select("id", "band", F.xxhash64("within", "band", "next").alias("key"))
+        company = placed.withColumn("n", F.count("*").over(Window.partitionBy("within"))).where("n > 1")
+        further = company.select("id", "within", "after", F.posexplode(F.slice("splits", F.col("after") + 2, SPLITS)).alias("i", "next"))
+        band = F.col("after") + 1 + F.col("i")
+        members = further.select("id", band.alias("band"), F.xxhash64("within", band, "next").alias("key"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

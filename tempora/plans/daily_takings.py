@@ -14,6 +14,11 @@ from tempora.sources.curate import TAKINGS_KEYS
 K = TAKINGS_KEYS
 
 
+def open_weekdays(known: DataFrame) -> DataFrame:
+    """``shop_id, open``: the weekdays (0 is Monday) on which any department of a shop ever took anything."""
+    return known.where("y IS NOT NULL").groupBy("shop_id").agg(F.collect_set(F.weekday("ts")).alias("open"))
+
+
 def daily_calendar(known: DataFrame) -> DataFrame:
     """``shop_id, dept_key, t, ts, observed, kind, takings`` of every day from a series' first to its last value.
 
@@ -21,8 +26,8 @@ def daily_calendar(known: DataFrame) -> DataFrame:
     are ``known`` or a ``gap``; gaps are filled and outliers winsorized over the open days alone. Series with
     fewer than 4 known days are left out.
     """
+    open_days = open_weekdays(known)
     known = known.select(*K, "ts", F.col("y").alias("observed"), F.count("*").over(Window.partitionBy(*K)).alias("n"))
-    open_days = known.groupBy("shop_id").agg(F.collect_set(F.weekday("ts")).alias("open"))
     days = fill_grid(known.where(F.col("n") >= LEAST_KNOWN), K, "DAY").join(open_days, "shop_id")
     kind = F.when(~F.array_contains("open", F.weekday("ts")), "closed").when(F.col("observed").isNotNull(), "known").otherwise("gap")
     days = cut_lineage(days.withColumn("kind", kind).withColumnRenamed("t", "day").drop("open"), "takings_days")

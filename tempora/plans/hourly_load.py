@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.functions.columns import add_steps
 from tempora.operators import cleaning
 from tempora.operators.baselines import chosen_yhat, last_state
+from tempora.operators.decomposition import decompose_stl
 from tempora.operators.grid import fill_grid, runs, start_of_hour
 from tempora.plans.forecasting import run_tournament
 from tempora.plans.inputs import meter_series
@@ -48,6 +49,18 @@ def meter_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(cleaned.select("meter_id", "t", "ts", "observed", F.col("y").alias("kwh")), spark, "meter_hourly_load")
 
 
+def meter_stl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust daily decomposition of every meter's hourly load, stored with the meters' load profiles.
+
+    A profile is the mean seasonal part of each hour of the day. Meters with fewer than two days are left out.
+    """
+    load = meter_hourly_load(spark, tables_dir).select("meter_id", F.col("t").alias("pos"), "ts", F.col("kwh").alias("y"))
+    parts = decompose_stl(load, MK, 24).select("meter_id", F.col("pos").alias("t"), "ts", "observed", "trend", "seasonal", "resid")
+    stored = write_table(parts, spark, "meter_components")
+    write_table(stored.groupBy("meter_id", F.hour("ts").alias("hour")).agg(F.avg("seasonal").alias("kwh")), spark, "meter_load_profiles")
+    return stored
+
+
 def forecast_sites(load: DataFrame, winners: DataFrame, meters: DataFrame, m: int = 24, horizon: int = 30 * 24) -> DataFrame:
     """``site_id, ts, kwh, meters``: each site's load in the ``horizon`` hours after its latest reading.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tempora.operators import arima_models as am
 from tempora.operators import diagnostics as diag
 from tempora.operators import unit_root
+from tempora.operators.decomposition import decompose_stl
 from tempora.plans.analysis import additive_components
 from tempora.plans.inputs import known_takings
 from tempora.session import cut_lineage, store_path, write_table
@@ -57,6 +58,15 @@ def forecast_arima(spark: SparkSession, tables_dir: str, horizon: int = 30, alph
     return am.forecast_models(stored_arima(spark, tables_dir), K, "arima", horizon, alpha, band="flat")
 
 
+def model_residual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What structure each takings series' ARIMA model and robust decomposition (period 7) leave in their residuals."""
+    known = cut_lineage(known_takings(spark, tables_dir).select(*K, "pos", "ts", "y"), "known_takings")
+    models = write_table(am.fit_arima(known, K), spark, "arima_models")
+    left = am.one_step_errors(known, models, K).withColumn("method", F.lit("arima"))
+    left = left.unionByName(decompose_stl(known, K, 7).select(*K, "pos", "resid", F.lit("stl").alias("method")))
+    return diag.residual_report(cut_lineage(left, "model_residuals"), [*K, "method"])
+
+
 def stored_sarima(spark: SparkSession, tables_dir: str, order=(1, 1, 1), seasonal_order=(1, 1, 1, 7)) -> DataFrame:
     models = am.fit_sarima(known_takings(spark, tables_dir), K, order, seasonal_order)
     return write_table(models, spark, "sarima_models")

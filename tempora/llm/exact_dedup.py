@@ -143,7 +143,13 @@ def find_copies(docs: DataFrame, arrives: Column, id_col: str = "doc_id", text_c
 
 
 def _same_bytes(docs: DataFrame, met: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Digests of ``met`` whose oldest text on either side is the same, byte for byte."""
+    """Digests of ``met`` whose oldest text on either side is the same, byte for byte.
+
+    Texts are looked up by id; among rows that share it, and where all copies lack an id, the digest decides.
+    """
     ends = met.select("digest", F.explode(F.array("old_first", "first")).alias("__id"))
-    texts = ends.join(docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")), "__id").select("digest", normalised(F.col("__text")).alias("text"))
-    return texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")
+    texts = docs.select(F.col(id_col).alias("__id"), normalised(F.col(text_col)).alias("text"))
+    digest = F.unhex(F.sha2("text", 256))
+    named = ends.join(texts, "__id").where(F.col("digest") == digest).select("digest", "text")
+    nameless = texts.where("__id IS NULL").select(digest.alias("digest"), "text").join(ends.where("__id IS NULL").select("digest").distinct(), "digest")
+    return named.unionByName(nameless).groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")

@@ -47,35 +47,51 @@ OTHER_CUES = r"(?i)\b(?:isbn|issn|version|page|pages|order|item|invoice|total|pr
 def _spans(text: Column, pattern: str, kind: str, proposed: bool, possible: Column) -> Column:
     """Array of ``{kind, start, end, hit, before, proposed}`` for the matches, in characters.
 
-    Start positions come from the lengths of the pieces between the matches.
+    Start positions come from the lengths of the pieces between the matches. They are summed in parts as long as
+    there are parts, because each addition copies the array: a text with n matches costs n to the power 1.5.
     """
-    empty = F.array().cast("array<struct<kind:int,start:int,end:int,hit:string,before:string,proposed:boolean>>")
+    span = "struct<kind:int,start:int,end:int,hit:string,before:string,proposed:boolean>"
+    empty = F.array().cast(f"array<{span}>")
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    found = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), empty.alias("done")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
-            F.when(x["hit"].isNull(), acc["done"])
-            .otherwise(
-                F.concat(
-                    acc["done"],
-                    F.array(
-                        F.struct(
-                            F.lit(KINDS.index(kind)).alias("kind"),
-                            (acc["at"] + F.length(x["gap"])).alias("start"),
-                            (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"),
-                            x["hit"].alias("hit"),
-                            F.right(x["gap"], F.lit(40)).alias("before"),
-                            F.lit(proposed).alias("proposed"),
-                        )
-                    ),
+    width = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))
+    total = lambda part: F.aggregate(part, F.lit(0), lambda at, x: at + width(x))
+
+    def located(begin: Column, part: Column) -> Column:
+        return F.aggregate(
+            part,
+            F.struct(begin.alias("at"), empty.alias("done")),
+            lambda acc, x: F.struct(
+                (acc["at"] + width(x)).alias("at"),
+                F.when(x["hit"].isNull(), acc["done"])
+                .otherwise(
+                    F.concat(
+                        acc["done"],
+                        F.array(
+                            F.struct(
+                                F.lit(KINDS.index(kind)).alias("kind"),
+                                (acc["at"] + F.length(x["gap"])).alias("start"),
+                                (acc["at"] + width(x)).alias("end"),
+                                x["hit"].alias("hit"),
+                                F.right(x["gap"], F.lit(40)).alias("before"),
+                                F.lit(proposed).alias("proposed"),
+                            )
+                        ),
+                    )
                 )
-            )
-            .alias("done"),
-        ),
-        lambda acc: acc["done"],
-    )
+                .alias("done"),
+            ),
+            lambda acc: acc["done"],
+        )
+
+    def parts(all_pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_pairs))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.ceil(F.size(all_pairs) / size).cast("int") - 1), lambda i: F.slice(all_pairs, i * size + 1, size))
+
+    def joined(split: Column) -> Column:
+        begins = F.aggregate(split, F.array(F.lit(0)), lambda acc, part: F.concat(acc, F.array(F.element_at(acc, -1) + total(part))))
+        return F.flatten(F.zip_with(begins, split, lambda begin, part: F.when(part.isNotNull(), located(begin, part)).otherwise(empty)))
+
+    found = F.get(F.transform(F.transform(F.array(pairs), parts), joined), F.lit(0))  # names the arrays, so that each is made once
     return F.when(possible, found).otherwise(empty)
 
 

@@ -1,17 +1,22 @@
 """Secrets in texts: three fixed patterns, and a linear-chain conditional random field for the rest.
 
 The field tags each word as the beginning of a secret, inside one, or outside, from the shape of the
-word, its neighbours and the file around it. It learns from what the patterns find in a sample, so it
-recognises the same kinds of word where the punctuation the patterns insist on is missing.
+word, its neighbours and the file around it. It learns from what the patterns find in a sample of the
+texts, and from made-up credentials and harmless look-alikes put between words of those texts, so that it
+knows secrets in forms and sentences for which there is no pattern.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import uuid
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.llm.texts import map_texts
@@ -24,14 +29,16 @@ KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-PLAIN, CUE, OPERATOR, QUOTED, ADDRESS, MIXED, SWITCHING, ONLY_HEX, ONLY_DIGITS, CAPITALS, SYMBOLS, SHORT, MEDIUM, LONG, VERY_LONG = range(15)
-SHAPES = 15
+PLAIN, CUE, OPERATOR, QUOTED, ADDRESS, MIXED, SWITCHING, RESTLESS, BOTH_CASES, ONLY_HEX, ONLY_DIGITS, CAPITALS, SYMBOLS, SHORT, MEDIUM, LONG, VERY_LONG = range(17)
+SHAPES = 17
 #: A word sees the shapes of itself, the two words before it and the one after it.
 PLACES = (0, -1, -2, 1)
 FILE_FEATURES = 3
 WIDTH = SHAPES * len(PLACES) + FILE_FEATURES
 AROUND = 5
 WORD = re.compile(r"\S+")
+#: Stretches of one kind of character; random words have many.
+RUN = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -51,7 +58,7 @@ def word_shapes(word: str) -> tuple[int, ...]:
         return (PLAIN,)
     low, size = core.lower(), len(core)
     letters, digits = sum(c.isalpha() for c in core), sum(c.isdigit() for c in core)
-    switches = len(re.findall(r"(?<=[A-Za-z])(?=\d)|(?<=\d)(?=[A-Za-z])", core[:200]))
+    switches = len(RUN.findall(core)) - 1
     tests = {
         CUE: any(c in low for c in CUES),
         OPERATOR: word[-1:] in "=:" or word in ("is", "->", "=>"),
@@ -59,6 +66,8 @@ def word_shapes(word: str) -> tuple[int, ...]:
         ADDRESS: "@" in core or core.count(".") > 1 or "://" in core,
         MIXED: letters > 0 and digits > 0,
         SWITCHING: switches > 3,
+        RESTLESS: size >= 8 and 3 * switches > size,
+        BOTH_CASES: core[1:] not in (core[1:].lower(), core[1:].upper()),
         ONLY_HEX: size > 7 and digits > 0 and not low.strip("0123456789abcdef"),
         ONLY_DIGITS: size > 0 and digits == size,
         CAPITALS: letters > 1 and core == core.upper(),
@@ -154,46 +163,74 @@ def _rows(shapes: np.ndarray, around: np.ndarray) -> np.ndarray:
     return np.hstack([*[padded[2 + p : 2 + p + n] for p in PLACES], np.tile(around, (n, 1))])
 
 
+LETTERS, ALL = string.ascii_letters, string.ascii_letters + string.digits
+
+
+def made_up_words(draw: random.Random) -> tuple[list[str], int | None]:
+    """Words for training that contain an invented credential, with its place, or only what looks like one."""
+    some = lambda alphabet, least, most: "".join(draw.choices(alphabet, k=draw.randint(least, most)))
+    said = [draw.choice(("password", "secret", "token", "api_key", "passwd", "key", "login", "credentials")), *draw.choice((["is"], [], ["="], ["was"], ["->"], [":"]))]
+    number = lambda most: str(draw.randint(0, most))
+    if draw.random() < 0.5:
+        long = draw.choice((some(ALL, 20, 48), some(ALL + "+/", 36, 64), some(string.ascii_lowercase + string.digits, 24, 48), f"{some(string.ascii_lowercase, 2, 5)}{draw.choice('_-')}{some(ALL, 20, 40)}"))
+        short = draw.choice((some(ALL, 10, 16) + number(99), some(string.ascii_lowercase, 4, 8) + some(ALL, 3, 8) + number(9), some("0123456789abcdef", 20, 31)))
+        words = draw.choice(([*said, long], [*said, short], [long]))
+        return words, len(words) - 1
+    name = lambda: some(string.ascii_lowercase, 3, 9)
+    harmless = draw.choice((
+        name(), f"https://{name()}.org/{name()}/{number(9999)}", f"v{number(9)}.{number(20)}.{number(9)}", f"20{number(2)}{number(9)}-0{number(9)}-1{number(9)}",
+        f"{name()}_{name()}_{number(99)}.txt", f"{name()}{name().title()}{name().title()}{draw.choice(('', number(9)))}", str(uuid.UUID(int=draw.getrandbits(128))), f"{some(string.ascii_uppercase, 2, 4)}-{number(99999)}", f"{name()}@{name()}.com",
+        f"{name()}/{name()}/{name()}.py", number(10**12), f"{number(999)}{draw.choice(('kg', 'px', 'th', 'GB'))}", f"{name()}-{name()}-{name()}", f"({name()})", f"{name()}={number(99)}",
+    ))
+    return ([*said, harmless] if draw.random() < 0.4 else [harmless]), None
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_documents: int = 20_000, max_examples: int = 1_000) -> SecretField:
-    """Learn from the patterns' findings in about ``max_documents`` documents, drawn by a hash of the id.
+    """Learn from about ``max_documents`` documents, drawn by a hash of the id.
 
-    Spark returns at most ``max_examples`` stretches with a secret and as many without one.
+    Spark returns at most ``max_examples`` stretches of each kind: with a secret that the patterns find, without
+    one, and with made-up words.
     """
     share = max_documents / max(1, docs.count())
     sample = docs.where(F.pmod(F.xxhash64(F.lit("secrets"), F.col(id_col)), F.lit(1_000_003)) < share * 1_000_003)
 
     def examples(ids, texts):
-        rows = {"secret": [], "draw": [], "features": [], "tags": []}
-        for doc, text in zip(ids, (t.decode("utf-8", "replace") for t in texts), strict=True):
+        rows = {"kind": [], "draw": [], "features": [], "tags": []}
+
+        def add(kind: str, draw: int, features: np.ndarray, tags: np.ndarray) -> None:
+            for name, value in zip(rows, (kind, draw, np.packbits(features.astype(bool), axis=1).tobytes(), tags.astype(np.uint8).tobytes()), strict=True):
+                rows[name].append(value)
+
+        for raw in texts:
+            text, seed = raw.decode("utf-8", "replace"), zlib.crc32(raw)
             words = list(WORD.finditer(text))
             kinds = _shapes.numbers([w[0] for w in words])
-            if not kinds.any():
-                continue
-            tags, features = _gold(text, words), _rows(_shapes.table()[kinds], file_features(kinds, 0))
-            odd = np.flatnonzero(tags == BEGIN)
-            quiet = np.flatnonzero((kinds != 0) & (tags == OUTSIDE))
-            for at in [*odd, *quiet[:: max(1, len(quiet) // 4)]]:
-                part = slice(max(0, at - AROUND), at + AROUND + 1)
-                rows["secret"].append(bool(tags[part].any()))
-                rows["draw"].append(hash((doc, int(at))) & 0xFFFFFFFF)
-                rows["features"].append(np.packbits(features[part].astype(bool), axis=1).tobytes())
-                rows["tags"].append(tags[part].astype(np.uint8).tobytes())
+            around = file_features(kinds, 0)
+            if kinds.any():
+                tags, features = _gold(text, words), _rows(_shapes.table()[kinds], around)
+                odd = np.flatnonzero(tags == BEGIN)
+                quiet = np.flatnonzero((kinds != 0) & (tags == OUTSIDE))
+                for at in [*odd, *quiet[:: max(1, len(quiet) // 4)]]:
+                    part = slice(max(0, at - AROUND), at + AROUND + 1)
+                    add("found" if tags[part].any() else "quiet", seed ^ int(at), features[part], tags[part])
+            draw = random.Random(seed)
+            made, secret = made_up_words(draw)
+            at = draw.randint(0, len(words))
+            before, after = ([w[0] for w in part] for part in (words[max(0, at - AROUND) : at], words[at : at + AROUND]))
+            tags = np.zeros(len(before) + len(made) + len(after), np.int64)
+            if secret is not None:
+                tags[len(before) + secret] = BEGIN
+            if not base_spans(" ".join([*before, *after])):
+                kinds = _shapes.numbers([*before, *made, *after])
+                add("made", seed, _rows(_shapes.table()[kinds], around), tags)
         return rows
 
-    found = map_texts(sample, examples, "secret boolean, draw long, features binary, tags binary", id_col, text_col)
-    both = [found.where(F.col("secret") == yes).orderBy("draw", "features", "tags").limit(max_examples).collect() for yes in (True, False)]
-    if not both[0]:
+    found = map_texts(sample, examples, "kind string, draw long, features binary, tags binary", id_col, text_col)
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "features", "tags"))
+    rows = found.withColumn("place", place).where(F.col("place") <= max_examples).orderBy("kind", "place").collect()
+    if not rows:
         return SecretField(np.zeros((WIDTH, 3)) + np.array([1.0, 0, 0]), np.zeros((3, 3)))
-    examples = [(np.unpackbits(np.frombuffer(r["features"], np.uint8).reshape(len(r["tags"]), -1), axis=1)[:, :WIDTH].astype(float), np.frombuffer(r["tags"], np.uint8)) for rows in both for r in rows]
-    return fit(examples + [(_less_certain(x), tags) for x, tags in examples[: len(both[0])]])
-
-
-def _less_certain(features: np.ndarray) -> np.ndarray:
-    """The same stretch without the punctuation and the exact alphabet and length that patterns ask for."""
-    blurred = features.copy()
-    for i in range(len(PLACES)):
-        blurred[:, [i * SHAPES + f for f in (OPERATOR, QUOTED, ONLY_HEX, VERY_LONG)]] = 0
-    return blurred
+    return fit([(np.unpackbits(np.frombuffer(r["features"], np.uint8).reshape(len(r["tags"]), -1), axis=1)[:, :WIDTH].astype(float), np.frombuffer(r["tags"], np.uint8)) for r in rows])
 
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray]], steps: int = 100, rate: float = 0.1, decay: float = 1e-3) -> SecretField:

@@ -122,7 +122,8 @@ class Codec:
     Where blanks only ever begin a piece, line breaks are bytes and the model leaves text as it is, the
     ids of a text are those of its words one after the other. Only words not met before are then encoded,
     joined to lines, and their ids told apart by the pieces that begin with a blank. Elsewhere whole texts
-    are encoded. All ids are compared with those of the SentencePiece library.
+    are encoded. All ids are compared with those of the SentencePiece library; where they differ, the library's
+    count, and the texts concerned are told apart.
     A word that follows a line break keeps the break as its first character and has no blank before it.
     """
 
@@ -132,41 +133,55 @@ class Codec:
         apart = model["byte_fallback"] and all(MARK not in p[0].lstrip(MARK) and "\n" not in p[0] for p in model["pieces"])
         self.by_word = apart and model["dummy_prefix"] and not model["single_blanks"] and not model["charsmap"]
         self._words: dict[str, bytes] = {}
+        self._odd: set[str] = set()
         self._begins = np.array([p[0].startswith(MARK) for p in model["pieces"]])
         self._original = sentencepiece.SentencePieceProcessor(model_file=path)
 
-    def _encode_checked(self, texts: list[str]) -> list[list[int]]:
+    def _encode_checked(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Ids of the SentencePiece library, and whether the rebuilt tokenizer gives the same."""
         made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if made != self._original.encode(texts, num_threads=1):
-            raise ValueError("the rebuilt tokenizer and the SentencePiece library disagree on a text")
-        return made
+        original = self._original.encode(texts, num_threads=1)
+        return original, [a == b for a, b in zip(made, original, strict=True)]
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of words. Those with more than one blank before them are encoded alone."""
         wide = [w for w in new if w[0] == " "]
-        self._words.update(zip(wide, map(_packed, self._encode_checked(wide)), strict=True))
+        found, agreed = self._encode_checked(wide)
+        self._words.update(zip(wide, map(_packed, found), strict=True))
+        self._odd.update(w for w, same in zip(wide, agreed, strict=True) if not same)
         words = list(new.difference(wide))
         if not words:
             return
         lines = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-        ids = np.fromiter(chain.from_iterable(self._encode_checked(lines)), np.int32)
+        found, agreed = self._encode_checked(lines)
+        for i in np.flatnonzero(~np.array(agreed)):
+            part = words[i * WORDS_AT_ONCE : (i + 1) * WORDS_AT_ONCE]
+            alone = self._encode_checked(part)[1]
+            self._odd.update(w for w, same in zip(part, alone, strict=True) if not same or all(alone))
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
         starts = np.flatnonzero(self._begins[ids]) * ids.itemsize
         raw, ends = ids.tobytes(), [*starts[1:].tolist(), ids.nbytes]
         for word, start, end in zip(words, starts.tolist(), ends, strict=True):
             self._words[word] = raw[start + ids.itemsize * (word[0] == "\n") : end]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self.encode_and_compare(texts)[0]
+
+    def encode_and_compare(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Ids of each text, and whether the rebuilt tokenizer and the SentencePiece library agree on it."""
         if not self.by_word:
-            return [np.array(ids, np.int32) for ids in self._encode_checked(texts)]
+            found, agreed = self._encode_checked(texts)
+            return [np.array(ids, np.int32) for ids in found], agreed
         if len(self._words) > REMEMBERED or not self._words:
-            self._words = {"": _packed([self.tokenizer.token_to_id(MARK)])}
+            self._words, self._odd = {"": _packed([self.tokenizer.token_to_id(MARK)])}, set()
         split = []
         for text in texts:
             text = text.replace(MARK, " ")
             words = text.replace("\n", " \n").split(" ") if text else []
             split.append([x.removeprefix(" ") for x in re.findall("\n[^ \n]*| +[^ \n]+| +", " " + text)] if "" in words else words)
         self._learn(set().union(*split).difference(self._words))
-        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in split]
+        agreed = [self._odd.isdisjoint(words) for words in split] if self._odd else [True] * len(split)
+        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in split], agreed
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -199,18 +214,19 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col:
 
 
 def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, ids, n_ids, round_trip`` of each whole text.
+    """``id_col, ids, n_ids, round_trip, parity`` of each whole text.
 
-    ``round_trip``: the SentencePiece library decodes the ids to the same text. A text that contains the
+    ``parity``: the rebuilt tokenizer gives the same ids as the SentencePiece library; where not, the library's
+    ids are returned. ``round_trip``: the SentencePiece library decodes the ids to the same text. A text that contains the
     mark for blanks does not come back. Null counts as empty.
     """
 
     def run(ids, texts):
         texts = [t.decode("utf-8", "replace") for t in texts]
         codec = _codec(model_path)
-        found = codec.encode(texts)
+        found, agreed = codec.encode_and_compare(texts)
         back = codec.decode_as_original([x.tolist() for x in found])
-        return {id_col: ids, "ids": found, "n_ids": [len(x) for x in found], "round_trip": [a == b for a, b in zip(texts, back, strict=True)]}
+        return {id_col: ids, "ids": found, "n_ids": [len(x) for x in found], "round_trip": [a == b for a, b in zip(texts, back, strict=True)], "parity": agreed}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, run, f"`{id_col}` {kind}, ids array<int>, n_ids long, round_trip boolean", id_col, text_col)
+    return map_texts(docs, run, f"`{id_col}` {kind}, ids array<int>, n_ids long, round_trip boolean, parity boolean", id_col, text_col)

@@ -34,6 +34,7 @@ def map_texts(
     """
     ship_package(docs.sparkSession)
     others = others or {}
+    added = list(others)
     fields = docs.sparkSession.createDataFrame([], schema).schema
     names = [f.name for f in fields]
     arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in fields])
@@ -43,7 +44,7 @@ def map_texts(
             return [c.to_pylist() for c in part.columns]
         row = part["row"]  # the text is in it and not sent a second time
         texts = [t or b"" for t in row.field(text_col).cast(pa.binary()).to_pylist()]
-        return [row.field(id_col).to_pylist(), texts, *[part[n].to_pylist() for n in others]]
+        return [row.field(id_col).to_pylist(), texts, *[part[n].to_pylist() for n in added]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

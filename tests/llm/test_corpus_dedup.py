@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -111,3 +112,12 @@ def test_repeated_passage_inside_a_line_goes(spark):
     ]
     found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: (f"{before} {after}\nlast line", 1), 3: (f"first line\n{end}", 1), 4: (rows[3][1], 0), 5: (rows[4][1], 0)}
+
+
+def test_copies_where_ids_repeat_or_lack(spark):
+    rows = [(1, "a"), (1, "b"), (5, "a"), (None, "c"), (None, "c"), (6, "b"), (7, "d")]
+    docs = spark.createDataFrame([(i, t, i is not None and i > 3 or t == "c" and n == 4) for n, (i, t) in enumerate(rows)], "doc_id long, text string, new boolean")
+    found = exact_dedup.find_copies(docs, F.col("new")).select("doc_id", "keep_id", "group_size", "text_sha256").collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [(1, 1, 2, "a"), (1, 1, 2, "b"), (5, 1, 2, "a"), (6, 1, 2, "b"), (7, 7, 1, "d"), (None, None, 2, "c"), (None, None, 2, "c")]
+    assert Counter(tuple(r) for r in found) == Counter((i, k, n, digest(t)) for i, k, n, t in expected)

@@ -79,3 +79,13 @@ def test_period_scores_equal_a_direct_decomposition(spark):
     best = {r["k"]: r["period"] for r in detect_period(known, ["k"], [7, 12, 24]).where("rank = 1").collect()}
     assert best == {name: max((m for k, m in expected if k == name), key=lambda m: expected[name, m], default=None) for name in best}
     assert (len(best), best["weekly"], best["tiny"]) == (4, 7, None)
+
+
+def test_targets_need_no_shuffle_of_feature_rows(spark):
+    rows = [(m, t, START + dt.timedelta(hours=t), float(t % 24)) for m in range(3) for t in range(200)]
+    features = build_feature_table(spark.createDataFrame(rows, "meter_id long, t long, ts timestamp_ntz, y double"), ["meter_id"]).dropna()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    targeted = feature_model.add_targets(features, ["meter_id"])
+    assert plan(targeted).count("Exchange") == plan(features).count("Exchange")
+    assert all("fourier" not in line for line in plan(targeted).splitlines() if "Exchange" in line or "Sort [" in line)
+    assert targeted.agg(F.count_if(F.isnull("target")), F.count("*")).first() == (3, 3 * 170)

@@ -57,6 +57,22 @@ def test_likelihood_matches_dense_gaussian():
     assert float(s2[0]) == pytest.approx(sigma2, rel=1e-9)
 
 
+def test_direct_likelihood_equals_the_filter():
+    rng = np.random.default_rng(8)
+    w = rng.normal(size=(1, 300)).cumsum(axis=1)
+    for spec in (arima.Spec(1, 1, 1, 1, 1, 1, 7), arima.Spec(3, 0, 2), arima.Spec(0, 0, 2), arima.Spec(2, 0, 0)):
+        x = rng.normal(size=(20, spec.n_params)) * 3  # with roots close to the unit circle
+        ar, ma, _, _ = arima.expand(spec, x)
+        assert arima.exact_loglik(w, ar, ma) == pytest.approx(arima.kalman(np.repeat(w, 20, axis=0), ar, ma)[0], rel=1e-8)
+
+
+def test_conditional_likelihood_is_the_same_for_many_models():
+    rng = np.random.default_rng(9)
+    w, x = rng.normal(size=300) + 4, rng.normal(size=(arima.MANY, 5))
+    f = arima._conditional(arima.Spec(2, 0, 2, mean=True), w, 4.0, 1.0)
+    assert f(x) == pytest.approx(np.concatenate([f(x[:9]), f(x[9:18]), f(x[18:27]), f(x[27:36]), f(x[36:45]), f(x[45:])]), abs=1e-6)
+
+
 def test_arma_recovery():
     rng = np.random.default_rng(0)
     e = rng.normal(size=2100)

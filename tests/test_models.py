@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tempora.functions import arima
-from tempora.functions.stl import stl
+from tempora.functions.stl import loess, smooth, stl
 from tempora.functions.trend_seasonal import changepoint_rows
 from tempora.functions.unitroot import adf_pvalue, adf_test
 from tempora.operators import arima_models as am
@@ -95,6 +95,15 @@ def test_stl_recombines_and_isolates_spikes():
     assert se[:7] == pytest.approx([3, -1, 0, 2, -4, 1, -1], abs=0.4)
 
 
+def test_joint_smoothing_equals_single_windows():
+    rng = np.random.default_rng(4)
+    y, rw = 1e4 + rng.normal(size=(3, 90)), rng.uniform(size=(3, 90))
+    rw[1, 20:50] = 0  # windows without any weight in the middle
+    for span in (7, 13, 41):
+        direct = np.stack([loess(row, span, np.arange(-1, 91), weights) for row, weights in zip(y, rw, strict=True)])
+        assert np.allclose(smooth(y, span, rw, 1), direct, rtol=1e-10, equal_nan=True)
+
+
 def test_changepoint_rows():
     assert list(changepoint_rows(200))[:3] == [6, 13, 19]
     assert len(changepoint_rows(200)) == 25

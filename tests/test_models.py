@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tempora.functions import arima
 from tempora.functions.stl import loess, smooth, stl
@@ -11,6 +12,7 @@ from tempora.functions.trend_seasonal import changepoint_rows
 from tempora.functions.unitroot import adf_pvalue, adf_test
 from tempora.operators import arima_models as am
 from tempora.operators import decomposition
+from tempora.session import spread_groups
 from tempora.sources.curate import non_null_series
 
 from series_helpers import daily
@@ -155,3 +157,28 @@ def test_order_search_recovers_simulated_orders():
     for y, order in ((ar, (1, 0, 0)), (ma, (0, 0, 1))):
         chosen = am.choose_sarima_order(y)
         assert (chosen.p, chosen.d, chosen.q) == order and chosen.sp + chosen.sq <= 1
+
+
+def test_error_derivatives_and_a_search_with_few_evaluations(monkeypatch):
+    rng = np.random.default_rng(6)
+    y = rng.normal(size=400).cumsum() + np.tile([3.0, -1, 0, 2, -4, 1, -1], 58)[:400]
+    spec = arima.Spec(1, 0, 2, 1, 0, 1, 7, mean=True)
+    errors, x = arima._conditional_errors(spec, y, 1.0, 2.0), rng.normal(size=(3, spec.n_params))
+    slopes = errors(x)[1]
+    for i, step in enumerate(1e-5 * np.eye(spec.n_params)):
+        assert slopes[:, i] == pytest.approx((errors(x + step)[0] - errors(x - step)[0]) / 2e-5, abs=1e-4)
+    models, measure = [], arima._conditional_errors
+
+    def counted(*args):
+        f = measure(*args)
+        return lambda x, derive=True: (models.append(len(x)), f(x, derive))[1]
+
+    monkeypatch.setattr(arima, "_conditional_errors", counted)
+    arima.fit(y, arima.Spec(1, 1, 1, 1, 1, 1, 7))
+    assert sum(models) < 2000  # differences and line searches from all starts took 10,000
+
+
+def test_series_are_dealt_evenly_over_tasks(spark):
+    series = spark.range(4000).withColumnRenamed("id", "sid")
+    dealt = spread_groups(series, ["sid"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) == 4 and max(r["count"] for r in dealt) < 1200

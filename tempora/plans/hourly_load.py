@@ -12,7 +12,7 @@ from tempora.operators.decomposition import decompose_stl
 from tempora.operators.grid import fill_grid, runs, start_of_hour
 from tempora.plans.forecasting import run_tournament
 from tempora.plans.inputs import meter_series
-from tempora.session import cut_lineage, write_table
+from tempora.session import bounded_tasks, cut_lineage, write_table
 from tempora.sources.curate import METER_KEYS
 from tempora.sources.tables import read_table
 
@@ -44,9 +44,10 @@ def clean_grid(observed: DataFrame, keys: list[str]) -> DataFrame:
 
 def meter_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One gap-free, cleaned hourly kWh series for each meter; stored."""
-    observed = observed_hours(meter_series(spark, tables_dir), read_table(spark, tables_dir, "meters"))
-    cleaned = clean_grid(cut_lineage(observed, "observed_hours"), MK)
-    return write_table(cleaned.select("meter_id", "t", "ts", "observed", F.col("y").alias("kwh")), spark, "meter_hourly_load")
+    with bounded_tasks(spark, read_table(spark, tables_dir, "meter_reads").count()):
+        observed = observed_hours(meter_series(spark, tables_dir), read_table(spark, tables_dir, "meters"))
+        cleaned = clean_grid(cut_lineage(observed, "observed_hours"), MK)
+        return write_table(cleaned.select("meter_id", "t", "ts", "observed", F.col("y").alias("kwh")), spark, "meter_hourly_load")
 
 
 def meter_stl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +85,10 @@ def site_hourly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stores the board of every meter's baselines and the forecast.
     """
     load = meter_hourly_load(spark, tables_dir).select("meter_id", F.col("t").alias("pos"), "ts", F.col("kwh").alias("y"))
-    winners = run_tournament(spark, load, MK, 24, "site_hourly_forecast").where("rank = 1")
-    forecast = forecast_sites(load, winners, read_table(spark, tables_dir, "meters"))
-    return write_table(forecast, spark, "site_hourly_forecast")
+    with bounded_tasks(spark, load.count()):
+        winners = run_tournament(spark, load, MK, 24, "site_hourly_forecast").where("rank = 1")
+        forecast = forecast_sites(load, winners, read_table(spark, tables_dir, "meters"))
+        return write_table(forecast, spark, "site_hourly_forecast")
 
 
 def find_incidents(observed: DataFrame, k: float = 3.0, weeks: int = 4, least: int = 4) -> DataFrame:
@@ -115,4 +117,5 @@ def meter_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_incidents(observed_hours(meter_series(spark, tables_dir), meters))
     found = found.join(meters.select("meter_id", "site_id"), "meter_id")
     columns = ["meter_id", "site_id", "kind", "first_hour", "last_hour", "hours", "observed_kwh", "expected_kwh"]
-    return write_table(found.select(*columns), spark, "meter_incidents")
+    with bounded_tasks(spark, read_table(spark, tables_dir, "meter_reads").count()):
+        return write_table(found.select(*columns), spark, "meter_incidents")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.plans.daily_takings import daily_calendar
 from tempora.plans.hourly_load import clean_grid, find_incidents, forecast_sites, observed_hours
 from tempora.plans.upload_forecasts import compare_files, forecast_files, with_period
+from tempora.session import bounded_tasks
 
 START = dt.datetime(2024, 3, 30, 5)
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
@@ -107,3 +108,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "shop_id long, dept_key string, ts timestamp_ntz, y double")
     assert daily_calendar(none).isEmpty()
     assert find_incidents(none.select(F.lit(1).alias("meter_id"), F.lit(0).cast("long").alias("t"), "ts", F.col("y").alias("observed"))).isEmpty()
+
+
+def test_more_rows_are_cut_into_more_tasks(spark):
+    def tasks(rows):
+        with bounded_tasks(spark, rows):
+            return spark.range(10).repartition("id").select("id").groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+
+    assert "hashpartitioning(id#" in tasks(10) and ", 4)" in tasks(10)
+    assert ", 576)" in tasks(288_000_000)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -3,8 +3,8 @@
 1. The corpus becomes an occurrence relation, sorted by piece of text and position and persisted in
    blocks: one code for each word, a gap between pieces. A piece ends at punctuation or a line break.
 2. A merge join of the relation with itself at the next position extends phrases by one word. Each block
-   counts its own distinct phrases, so a phrase that is everywhere is one row a block.
-3. Counts are added up by phrase; a semi-join with the frequent ones leaves only their occurrences in the
+   counts its own distinct phrases, so a phrase that is everywhere is counted once a block.
+3. The counts travel packed, dealt by phrase into parts of bounded size, and are added up by phrase; a semi-join with the frequent ones leaves only their occurrences in the
    relation before the next, longer length.
 4. Frequent phrases are scored against their parts at every cut.
 """
@@ -30,16 +30,27 @@ BLOCKS_A_TASK = 1 << 12
 #: Places within a block: a phrase is known by the first block that holds it and its number there.
 PLACES = 1 << 31
 ROWS_AT_ONCE = 100_000
+#: Parts that the phrases are dealt into for counting, for each block: a part has an eighth of a block's phrases, about.
+PARTS_A_BLOCK = 8
+#: Phrases whose ids agree but for this many bits are neighbours.
+NEIGHBOURS = 10
 
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
 
 
-def _pack(values: np.ndarray | bytes) -> bytes:
-    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 1)
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers. All their lowest bytes come first, then all second ones and so on: high bytes are mostly alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed.as_py()), kind)
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
+def _codes(packed: pa.Scalar) -> np.ndarray:
+    """Codes of a block, which are packed one higher: 0 instead of -1 is small like most of them."""
+    return _unpack(packed, np.int32) - 1
 
 
 class _Codes(dict):
@@ -74,7 +85,7 @@ class _Block:
         codes = np.concatenate(self.codes)
         languages = np.array(self.languages, np.int32)
         totals = np.bincount(languages, np.bincount(codes[codes >= 0], minlength=len(languages)), len(self.names))
-        row = {"block": number, "codes": _pack(codes), "words": _pack(b" ".join(self.words)), "languages": _pack(languages), "names": self.names, "totals": totals.astype(int).tolist()}
+        row = {"block": number, "codes": _pack(codes + 1), "words": zstandard.compress(b" ".join(self.words), 1), "languages": _pack(languages), "names": self.names, "totals": totals.astype(int).tolist()}
         return pa.RecordBatch.from_pylist([row])
 
 
@@ -106,7 +117,7 @@ def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """``place, lang, word, n`` of the distinct words of each block."""
     for batch in batches:
         for row in range(batch.num_rows):
-            codes, languages = (_unpack(batch[c][row], np.int32) for c in ("codes", "languages"))
+            codes, languages = _codes(batch["codes"][row]), _unpack(batch["languages"][row], np.int32)
             words = zstandard.decompress(batch["words"][row].as_py()).split()
             if words:
                 named = pa.array(batch["names"][row].as_py(), pa.string()).take(pa.array(languages))
@@ -114,53 +125,125 @@ def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield from _slices({"place": place, "lang": named, "word": pa.array(words, pa.binary()).cast(pa.string()), "n": np.bincount(codes[codes >= 0], minlength=len(words))})
 
 
-def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Merge join of a sorted relation with itself at the next position.
 
-    Returns the positions where two phrases start one after the other, the first and the second phrase of
-    each distinct pair, the pair at each position and the count of each pair.
+    Returns the positions where two phrases start one after the other and the pair there: the first phrase times
+    the third value, plus the second.
     """
     at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
     span = int(codes.max(initial=0)) + 1
-    pairs, which, n = np.unique(codes[at].astype(np.int64) * span + codes[at + 1], return_inverse=True, return_counts=True)
-    return at, pairs // span, pairs % span, which, n
+    return at, codes[at].astype(np.int64) * span + codes[at + 1], span
 
 
-def _pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``place, first, second, n`` of the distinct phrases, one word longer than before, of each block."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            _, first, second, _, n = _extended(_unpack(batch["codes"][row], np.int32))
-            phrases = _unpack(batch["phrases"][row], np.int64)
-            if len(n):
-                yield from _slices({"place": batch["block"][row].as_py() * PLACES + np.arange(len(n)), "first": phrases[first], "second": phrases[second], "n": n})
+def _dealt(first: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
+    """The part that counts each pair, by a hash of both phrases: the pairs of one very frequent word are spread too.
+
+    Neighbours among the second phrases stay together, because runs of them pack well.
+    """
+    mixed = (first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ ((second >> NEIGHBOURS).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _pairs_of_blocks(relation: DataFrame, parts: int) -> DataFrame:
+    """The distinct phrases, one word longer than before, of each block: a row for each part that they are dealt into.
+
+    ``places``, ``first``, ``second`` and ``n`` are packed, the first two as differences.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                _, pairs, span = _extended(_codes(batch["codes"][row]))
+                pairs, n = np.unique(pairs, return_counts=True)
+                phrases = _unpack(batch["phrases"][row], np.int64)
+                first, second = phrases[pairs // span], phrases[pairs % span]
+                part = _dealt(first, second, parts)
+                order = np.argsort(part, kind="stable")
+                ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
+                packed = [
+                    {"part": int(part[at[0]]), "block": batch["block"][row].as_py(), "places": _pack(np.diff(at, prepend=0)),
+                     "first": _pack(np.diff(first[at], prepend=0)), "second": _pack(second[at]), "n": _pack(n[at])}
+                    for at in np.split(order, ends[:-1]) if len(at)
+                ]
+                if packed:
+                    yield pa.RecordBatch.from_pylist(packed)
+
+    return relation.mapInArrow(run, "part long, block long, places binary, first binary, second binary, n binary")
+
+
+def _frequent_pairs(relation: DataFrame, parts: int, least: int) -> DataFrame:
+    """The phrases one word longer than those of ``relation`` that occur ``least`` times in all blocks.
+
+    A row for each part and block: ``places`` and ``phrases``, packed, say where the block has which of them; ``found`` lists
+    those that no earlier block has, with their frequency ``f``.
+    """
 
-def _frequent(counted: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Rows of ``counted`` whose key occurs ``least`` times in all blocks, with its frequency ``f`` and id."""
-    same = Window.partitionBy(*key)
-    summed = counted.select("place", *key, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("phrase"))
+    def count(packed: pa.Table) -> pa.Table:
+        column = lambda name: [_unpack(x, np.int64) for x in packed[name]]
+        place = np.concatenate([block.as_py() * PLACES + np.cumsum(x) for block, x in zip(packed["block"], column("places"), strict=True)])
+        first, second, n = np.concatenate([np.cumsum(x) for x in column("first")]), np.concatenate(column("second")), np.concatenate(column("n"))
+        order = np.lexsort((place, second, first))
+        place, first, second = place[order], first[order], second[order]
+        starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+        f, size = np.add.reduceat(n[order], starts), np.diff(starts, append=len(order))
+        phrase, kept = np.repeat(place[starts], size), np.repeat(f >= least, size)
+        new = starts[f >= least]
+        new = new[np.argsort(place[new])]
+        found = pa.StructArray.from_arrays([place[new], first[new], second[new], f[np.searchsorted(starts, new)]], ["phrase", "first", "second", "f"])
+        by_place = np.argsort(place[kept])
+        place, phrase = place[kept][by_place], phrase[kept][by_place]
+        blocks, at = np.unique(place // PLACES, return_index=True)
+        ends = np.searchsorted(found.field("phrase").to_numpy(), np.append(blocks, blocks[-1:] + 1) * PLACES)
+        answers = {
+            "block": blocks,
+            "places": pa.array([_pack(np.diff(x % PLACES, prepend=0)) for x in np.split(place, at[1:])][: len(blocks)], pa.binary()),
+            "phrases": pa.array([_pack(x) for x in np.split(phrase, at[1:])][: len(blocks)], pa.binary()),
+            "found": pa.ListArray.from_arrays(pa.array(ends if len(blocks) else [0], pa.int32()), found),
+        }
+        return pa.table(answers)
+
+    answers = "block long, places binary, phrases binary, found array<struct<phrase: long, first: long, second: long, f: long>>"
+    return cut_lineage(_pairs_of_blocks(relation, parts).groupBy("part").applyInArrow(count, answers), "frequent_phrases")
+
+
+def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
+    """The words of each block that occur ``least`` times in all blocks, with their frequency ``f`` and id ``phrase``."""
+    same = Window.partitionBy("lang", "word")
+    counted = relation.mapInArrow(_words_of_blocks, "place long, lang string, word string, n long")
+    summed = counted.select("place", "lang", "word", F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("phrase"))
     return cut_lineage(summed.where(F.col("f") >= least), "frequent_phrases")
 
 
 def _keep_frequent(relation: DataFrame, frequent: DataFrame, extend: bool) -> DataFrame:
-    """Semi-join: the relation with only the occurrences of frequent phrases, extended by a word or as they are."""
+    """Semi-join: the relation with only the occurrences of frequent phrases.
+
+    ``frequent`` comes from ``_frequent_pairs`` where the phrases are to be extended by a word, else from ``_frequent_words``.
+    """
 
     def keep(blocks: pa.Table, found: pa.Table) -> pa.Table:
         rows = []
         if blocks.num_rows and found.num_rows:
-            codes = _unpack(blocks["codes"][0], np.int32)
+            codes = _codes(blocks["codes"][0])
             at, which = np.flatnonzero(codes >= 0), codes[codes >= 0]
             if extend:
-                at, _, _, which, _ = _extended(codes)
+                at, pairs, _ = _extended(codes)
+                which = np.unique(pairs, return_inverse=True)[1]
+            if extend:
+                place = np.concatenate([np.cumsum(_unpack(x, np.int64)) for x in found["places"]])
+                phrase = np.concatenate([_unpack(x, np.int64) for x in found["phrases"]])
+            else:
+                place, phrase = found["place"].to_numpy() % PLACES, found["phrase"].to_numpy()
+            order = np.argsort(phrase)  # frequent phrases were met early: they get small codes
             new = np.full(which.max(initial=-1) + 1, -1, np.int32)
-            new[found["place"].to_numpy() % PLACES] = np.arange(found.num_rows)
+            new[place[order]] = np.arange(len(order))
             kept = np.full(len(codes), -1, np.int32)
             kept[at] = new[which]
-            rows = [{"block": blocks["block"][0].as_py(), "codes": _pack(kept), "phrases": _pack(found["phrase"].to_numpy().astype(np.int64))}]
+            rows = [{"block": blocks["block"][0].as_py(), "codes": _pack(kept + 1), "phrases": _pack(phrase[order])}]
         return pa.Table.from_pylist(rows, pa.schema({"block": pa.int64(), "codes": pa.binary(), "phrases": pa.binary()}))
 
-    places = frequent.select(F.expr(f"place div {PLACES}").alias("block"), "place", "phrase")
+    places = frequent.drop("found") if extend else frequent.select(F.expr(f"place div {PLACES}").alias("block"), "place", "phrase")
     met = relation.select("block", "codes").groupBy("block").cogroup(places.groupBy("block")).applyInArrow(keep, "block long, codes binary, phrases binary")
     return cut_lineage(met, "phrase_occurrences")
 
@@ -175,15 +258,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     relation = cut_lineage(occurrences(docs, text_col, lang_col), "occurrences")
     totals = relation.select(F.explode(F.arrays_zip("names", "totals")).alias("x")).groupBy(F.col("x.names").alias("lang")).agg(F.sum("x.totals").alias("n"))
 
-    counted = relation.mapInArrow(_words_of_blocks, "place long, lang string, word string, n long")
-    frequent = _frequent(counted, ["lang", "word"], least)
+    parts = PARTS_A_BLOCK * max(relation.count(), 1)
+    frequent = _frequent_words(relation, least)
     phrases = [frequent.where("place = phrase").select("phrase", "lang", F.array("word").alias("words"), "f")]
     for size in range(2, longest + 1):
         relation = _keep_frequent(relation, frequent, extend=size > 2)
-        counted = relation.mapInArrow(_pairs_of_blocks, "place long, first long, second long, n long")
-        frequent = _frequent(counted, ["first", "second"], least)
+        frequent = _frequent_pairs(relation, parts, least)
         head, tail = phrases[-1], phrases[-1].select(F.col("phrase").alias("second"), F.element_at("words", -1).alias("word"))
-        longer = frequent.where("place = phrase").join(head.select(F.col("phrase").alias("first"), "lang", "words"), "first").join(tail, "second")
+        longer = frequent.select(F.inline("found")).join(head.select(F.col("phrase").alias("first"), "lang", "words"), "first").join(tail, "second")
         longer = cut_lineage(longer.select("phrase", "lang", F.concat("words", F.array("word")).alias("words"), "f", "first", "second"), "phrases")
         around = longer.select(F.explode(F.array("first", "second")).alias("phrase"), "f").groupBy("phrase").agg(F.max("f").alias("outer_f"))
         phrases[-1] = head.join(around, "phrase", "left").withColumn("closed", F.coalesce(F.col("outer_f") < F.col("f"), F.lit(True)))

@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tempora.llm import phrases
@@ -56,3 +59,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 3_000_000_000_003, 7_000_000_000_000_001, 5_000_000_000_009, 3_000_000_000_011
     row = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long").select(phrases.cut_score().alias("score")).first()
     assert row["score"] == 1000 * a * n // (left * right)
+
+
+def test_counts_of_phrases_travel_packed(spark):
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(2_000)]
+    made_up = [(" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(2_000)], k=500)), "en") for _ in range(200)]
+    relation = phrases.occurrences(spark.createDataFrame(made_up, "text string, lang string").coalesce(1), "text", "lang").cache()
+    relation = phrases._keep_frequent(relation, phrases._frequent_words(relation, 2), extend=False)
+    rows = phrases._pairs_of_blocks(relation, 4).collect()
+    seen = Counter(word for text, _ in made_up for word in text.split())
+    pairs = sum(len(phrases._unpack(pa.scalar(row["n"]), np.int64)) for row in rows)
+    assert pairs == len({pair for text, _ in made_up for pair in pairwise(text.split()) if seen[pair[0]] > 1 < seen[pair[1]]})
+    assert sum(len(row[c]) for row in rows for c in ("places", "first", "second", "n")) < 6 * pairs  # plain rows take 32 bytes
+    assert {row["part"] for row in rows} == {0, 1, 2, 3}

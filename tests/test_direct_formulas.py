@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tempora.operators import decomposition, diagnostics, evaluation, features, profiling
 from tempora.operators.arima_models import suggest_order
 from tempora.plans.backtest import backtest_summary
+from tempora.plans.preparation import meter_scale_standard
 from tempora.session import latest_run, write_run
 from tempora.sources.files import load_models, save_models
 from tempora.sources.synthetic import energy_panel
@@ -223,3 +224,23 @@ def test_stores_keep_versions_and_replace_content(spark, tmp_path):
     write_run(spark.createDataFrame([(3, 3.0)], "t long, y double"), table)
     assert [tuple(r) for r in latest_run(spark, table).collect()] == [(3, 3.0)]
     assert sorted(map(tuple, held.collect())) == [(1, None), (2, 2.0)]
+
+
+def test_a_constant_feature_has_no_scale_however_its_rows_are_spread(spark):
+    values = [0.1, 0.3, 0.7, 1.1, 2.3, 5.7]
+    rows = spark.range(0, 101, 1, 7).select(F.lit(1).alias("sid"), *[F.lit(v).alias(f"x{i}") for i, v in enumerate(values)])
+    fitted = features.fit_scaler(rows, ["sid"], [f"x{i}" for i in range(len(values))])
+    assert [r.scale for r in fitted.collect()] == [0.0] * len(values)
+
+
+def test_scaling_curates_the_raw_reads_once(spark, tmp_path):
+    hours = [dt.datetime(2024, 1, 1, h) for h in range(12)]
+    reads = [(i, 1, 1, ts, None if i == 3 else float(i), "OK", ts) for i, ts in enumerate(hours)]
+    schema = "read_id long, meter_id long, site_id long, read_at timestamp_ntz, reading double, status string, received_at timestamp_ntz"
+    spark.createDataFrame([*reads, reads[0]], schema).write.parquet(f"{tmp_path}/meter_reads.parquet")
+    spark.createDataFrame([(1, "kWh")], "meter_id long, unit string").write.parquet(f"{tmp_path}/meters.parquet")
+    scaled = meter_scale_standard(spark, str(tmp_path))
+    assert not [f for f in scaled.inputFiles() if "meter_reads" in f]
+    got = {r.t: r for r in scaled.collect()}
+    assert len(got) == 12 and got[0].lag_1 is None and got[4].lag_1 is None
+    assert got[5].dayofweek == 0.0 and abs(sum(r.hour for r in got.values())) < 1e-9

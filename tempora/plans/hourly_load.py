@@ -12,7 +12,7 @@ from tempora.operators.decomposition import decompose_stl
 from tempora.operators.grid import fill_grid, runs, start_of_hour
 from tempora.plans.forecasting import run_tournament
 from tempora.plans.inputs import meter_series
-from tempora.session import bounded_tasks, cut_lineage, write_table
+from tempora.session import bounded_tasks, cut_lineage, persisted_by, write_table
 from tempora.sources.curate import METER_KEYS
 from tempora.sources.tables import read_table
 
@@ -85,7 +85,7 @@ def site_hourly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stores the board of every meter's baselines and the forecast.
     """
     load = meter_hourly_load(spark, tables_dir).select("meter_id", F.col("t").alias("pos"), "ts", F.col("kwh").alias("y"))
-    with bounded_tasks(spark, load.count()):
+    with bounded_tasks(spark, load.count()), persisted_by(load, MK, "pos") as load:
         winners = run_tournament(spark, load, MK, 24, "site_hourly_forecast").where("rank = 1")
         forecast = forecast_sites(load, winners, read_table(spark, tables_dir, "meters"))
         return write_table(forecast, spark, "site_hourly_forecast")

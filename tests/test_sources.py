@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tempora.sources import files, synthetic
 from tempora.operators.diagnostics import acf
-from tempora.session import write_table
+from tempora.session import persisted_by, write_table
 from tempora.sources.curate import curate_takings
 from tempora.sources.merge_store import merge_arrivals
 from tempora.sources.roles import guess_time_column, guess_value_column
@@ -178,3 +179,17 @@ def test_department_spellings_fold_without_a_join(spark):
     found = curate_takings(spark.createDataFrame(rows, schema))
     assert {(r.dept_key, r.y) for r in found.collect()} == {("caf\u00e9", 1.0), ("toys", 3.0)}
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_persisted_series_are_windowed_without_another_shuffle(spark):
+    rows = [(k, i, float(i)) for k in ("a", "b", None) for i in (2, 0, 1, 1)]
+    series = spark.createDataFrame(rows, "k string, pos long, y double")
+    with persisted_by(series, ["k"], "pos") as kept:
+        assert sorted(map(str, kept.collect())) == sorted(map(str, series.collect()))
+        with persisted_by(kept, ["k"], "pos") as same:
+            assert same is kept
+        assert kept.storageLevel.useDisk
+        running = kept.withColumn("s", F.sum("y").over(Window.partitionBy("k").orderBy("pos")))
+        plan = running._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    assert not kept.storageLevel.useDisk

upsert_meter_reads: evaluate each batch once and skip replaced files

Symptom: every commit read the raw reads three times, and readers of the store also read files that later commits had replaced.
Evidence: Spark's event log on 0.48 million reads shows 13.7 million rows read for 0.47 million stored ones.
Fix: a commit keeps its resolved batch on disk while it runs, and the store names the latest files of each read date in a partition filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1607 s, shuffle 5.40 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 19.17 -> 10.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6393 -> 6323 s, shuffle 32.65 -> 32.65 GB, spill 0.00 -> 0.00 GB, read 119.59 -> 62.94 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1399 -> 1568 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 9.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,13 +11,16 @@ Layout under the store folder:
 
 The merge rule (latest ``received_at``, then largest ``read_id``) is idempotent, commutative and
 associative, so re-applying a batch changes nothing and a group of consecutive batches applied in
-one commit gives the same table as applying them one by one. Readers pick each read date's
-latest commit from the small log and semi-join it onto the data, which lets Spark prune the
-partitions it does not need.
+one commit gives the same table as applying them one by one. Readers take each read date's
+latest commit from the small log and name these partitions in a filter, so Spark reads no other files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import defaultdict
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +55,20 @@ class MeterReadStore:
     def log(self) -> DataFrame | None:
         return _read(self.spark, self._log_path)
 
-    def current(self) -> DataFrame:
-        """The merged table ``meter_id, read_at, y, status, read_id, received_at``."""
+    def current(self, read_dates: list[dt.date] | None = None) -> DataFrame:
+        """The merged table ``meter_id, read_at, y, status, read_id, received_at``, or only its ``read_dates``."""
         log = self.log()
         if log is None:
             return self.spark.createDataFrame([], SCHEMA)
-        latest = log.groupBy("read_date").agg(F.max("commit").alias("commit"))
+        written = defaultdict(list)
+        for r in log.where("read_date IS NOT NULL").groupBy("read_date").agg(F.max("commit").alias("commit")).collect():
+            if read_dates is None or r.read_date in read_dates:
+                written[r.commit].append(r.read_date)
+        wanted = F.lit(False)
+        for commit, dates in written.items():
+            wanted = wanted | ((F.col("commit") == commit) & F.col("read_date").isin(dates))
         data = self.spark.read.schema(f"{SCHEMA}, commit int, read_date date").parquet(self._data_path)
-        return data.join(F.broadcast(latest), ["commit", "read_date"], "left_semi").select(*COLUMNS)
+        return data.where(wanted).select(*COLUMNS)
 
     def applied_batches(self) -> dict:
         """How many reads each applied batch date had when it was last merged."""
@@ -71,18 +80,19 @@ class MeterReadStore:
         numbers of reads. A batch without a row to store is recorded too, with no read date."""
         log = self.log()
         commit = 0 if log is None else (log.agg(F.max("commit")).first()[0] + 1)
-        rows = batch.select(*COLUMNS).withColumn("read_date", F.to_date("read_at"))
-        touched = rows.select("read_date").distinct()
-        if log is not None:
-            old = self.current().withColumn("read_date", F.to_date("read_at"))
-            old = old.join(F.broadcast(touched), "read_date", "left_semi")
-            rows = rows.unionByName(old)
-        merged = rows.groupBy(*KEY).agg(
-            F.max_by(F.struct("y", "status", "read_id", "received_at"), F.struct("received_at", "read_id")).alias("w")
-        ).select(*KEY, "w.*").withColumn("read_date", F.to_date("read_at"))
-        merged.write.mode("overwrite").partitionBy("read_date").parquet(f"{self._data_path}/commit={commit}")
+        # the batch tells which read dates it touches before it is merged; on disk, so that tasks keep their memory
+        new = batch.select(*COLUMNS).withColumn("read_date", F.to_date("read_at")).persist(StorageLevel.DISK_ONLY)
+        try:
+            touched = [r.read_date for r in new.select("read_date").distinct().collect()]
+            rows = new if log is None else new.unionByName(self.current(touched).withColumn("read_date", F.to_date("read_at")))
+            merged = rows.groupBy(*KEY).agg(
+                F.max_by(F.struct("y", "status", "read_id", "received_at"), F.struct("received_at", "read_id")).alias("w")
+            ).select(*KEY, "w.*").withColumn("read_date", F.to_date("read_at"))
+            merged.write.mode("overwrite").partitionBy("read_date").parquet(f"{self._data_path}/commit={commit}")
+        finally:
+            new.unpersist()
         applied = F.array(*[F.struct(F.lit(d).alias("batch_date"), F.lit(n).cast("bigint").alias("n_reads")) for d, n in batch_dates.items()])
-        entries = touched.unionByName(self.spark.createDataFrame([(None,)], "read_date date")).select(F.explode(applied).alias("b"), "read_date")
+        entries = self.spark.createDataFrame([(d,) for d in [*touched, None]], "read_date date").select(F.explode(applied).alias("b"), "read_date")
         entries.select("b.*", F.lit(commit).alias("commit"), "read_date").coalesce(1).write.mode("append").parquet(self._log_path)
 
 

@@ -12,7 +12,7 @@ from tempora.sources import files, synthetic
 from tempora.operators.diagnostics import acf
 from tempora.session import persisted_by, write_table
 from tempora.sources.curate import curate_takings
-from tempora.sources.merge_store import merge_arrivals
+from tempora.sources.merge_store import MeterReadStore, merge_arrivals
 from tempora.sources.roles import guess_time_column, guess_value_column
 from tempora.sources.uploads import parse_number, parse_uploaded_series, read_uploaded_csv, split_fields
 
@@ -138,6 +138,20 @@ def test_merge_store_takes_late_reads_and_batches_of_unknown_meters(spark, tmp_p
     assert merged([read(1, 9, 0), read(2, 1, 1), read(3, 1, 2)]) == 2
 
 
+def test_merge_store_reads_only_the_latest_files_of_each_day(spark, tmp_path):
+    schema = "read_id long, meter_id long, read_at timestamp_ntz, reading double, status string, received_at timestamp_ntz"
+    day = lambda d, hour=0: dt.datetime(2024, 1, d, hour)
+    reads = [(1, 1, day(1), 1.0, "OK", day(2)), (2, 1, day(2), 2.0, None, day(3)), (3, 1, day(1), 5.0, "OK", day(4)), (4, None, day(1), 1.0, "OK", day(4))]
+    meters = spark.createDataFrame([(1, "kWh"), (None, "kWh")], "meter_id long, unit string")
+    path = str(tmp_path / "pruned")
+    table = merge_arrivals(spark, spark.createDataFrame(reads, schema), meters, path, batches_per_commit=1)
+    for old in (tmp_path / "pruned/data/commit=0/read_date=2024-01-01").glob("*.parquet"):
+        old.write_text("made up for the test: a replaced file that cannot be read")
+    assert sorted((r.read_at, r.y, r.status) for r in table.collect()) == [(day(1), 5.0, "OK"), (day(2), 2.0, None)]
+    one = MeterReadStore(spark, path).current([dt.date(2024, 1, 2)])
+    assert [r.y for r in one.collect()] == [2.0]
+
+
 def test_only_plain_numbers_are_numbers(spark):
     texts = ["6f", "Infinity", "1e3", " 1,234.5 ", "-.5", "0x1", "", "7d"]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, s string").orderBy("i").select(parse_number(F.col("s"))).collect()
